@@ -16,7 +16,8 @@ from tabfit.functions.random import keyed_uniform
 from tabfit.operators.cleaning import drop_incomplete, filter_bounds, select_columns
 from tabfit.operators.profiling import grouped_hit_rate, hit_rate, null_counts
 from tabfit.operators.sampling import assign_folds, limit_rows, partition_sizes, rebalance, split_label, with_uniform
-from tabfit.plans.preset import FEATURES, FOLDS, MODEL_BOUNDS, MODEL_COLUMNS, SPLIT_SEED, SPLIT_WEIGHTS
+from tabfit.plans.preset import FOLDS, MODEL_BOUNDS, MODEL_COLUMNS, SPLIT_SEED, SPLIT_WEIGHTS
+from tabfit.plans.sqlparts import isnan as sql_isnan
 from tabfit.sources.tables import read_table
 
 KEY = "feature_id"
@@ -51,7 +52,7 @@ def model_split(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFr
 # SQL fragments for the reference SQL below.
 MODEL_ROWS_SQL = (
     "SELECT * FROM listing_features WHERE price > 0 AND price < 900000000 AND bedrooms > 0 AND "
-    + " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in MODEL_COLUMNS)
+    + " AND ".join(f"{c} IS NOT NULL AND NOT {sql_isnan(c)}" for c in MODEL_COLUMNS)
 )
 SPLIT_U_SQL = "CAST('0x' || substr(md5('split:24:' || CAST(feature_id AS VARCHAR)), 1, 8) AS BIGINT) / 4294967296.0"
 FOLD_V_SQL = "CAST('0x' || substr(md5('fold:24:' || CAST(feature_id AS VARCHAR)), 1, 8) AS BIGINT) / 4294967296.0"
@@ -236,7 +237,7 @@ def drop_incomplete_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 DROP_INCOMPLETE_SQL = "SELECT feature_id, " + ", ".join(MODEL_COLUMNS) + " FROM listing_features WHERE " + " AND ".join(
-    f"{c} IS NOT NULL AND NOT isnan({c})" for c in MODEL_COLUMNS)
+    f"{c} IS NOT NULL AND NOT {sql_isnan(c)}" for c in MODEL_COLUMNS)
 
 
 def rebalance_query(spark: SparkSession, tables_dir: str, partitions: int = 30) -> DataFrame:

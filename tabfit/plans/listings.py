@@ -76,7 +76,7 @@ def prepare_listings(raw: DataFrame, key: str | None = "id", partitions: int | N
     """
     df = model_rows(clean_listings(raw), key, extra)
     if key:
-        df = df.withColumn(key, F.col(key).cast("bigint"))
+        df = df.withColumn(key, F.col(key).try_cast("bigint"))
     return rebalance(df, partitions) if partitions else df
 
 

@@ -36,6 +36,7 @@ from tabfit.plans.features import (
 )
 from tabfit.plans.listings import prepare_listings
 from tabfit.plans.preset import FEATURES, LABEL
+from tabfit.plans.sqlparts import isnan as sql_isnan
 from tabfit.sources.tables import read_table
 from tabfit.sources.workspace import work_path
 
@@ -345,5 +346,5 @@ c AS (SELECT {_coef_sql('mo')} FROM mo)
 SELECT f.feature_id, f.listing_id, f.price AS label,
        c.intercept + c.slope_accommodates * f.accommodates + c.slope_bedrooms * f.bedrooms AS prediction
 FROM listing_features f, c
-WHERE f.accommodates IS NOT NULL AND NOT isnan(f.accommodates) AND f.bedrooms IS NOT NULL AND NOT isnan(f.bedrooms)
+WHERE f.accommodates IS NOT NULL AND NOT {sql_isnan('f.accommodates')} AND f.bedrooms IS NOT NULL AND NOT {sql_isnan('f.bedrooms')}
 """

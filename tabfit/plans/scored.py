@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabfit.operators.metrics import actual_vs_predicted, metric_aggregates, regression_metrics
 from tabfit.operators.profiling import empty_counts, nan_counts
+from tabfit.plans.sqlparts import isnan as sql_isnan
 from tabfit.sources.tables import read_table
 
 
@@ -14,7 +15,8 @@ def _scored(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "scored_listings")
 
 
-VALID_SQL = "label IS NOT NULL AND NOT isnan(label) AND prediction IS NOT NULL AND NOT isnan(prediction)"
+VALID_SQL = (f"label IS NOT NULL AND NOT {sql_isnan('label')} "
+             f"AND prediction IS NOT NULL AND NOT {sql_isnan('prediction')}")
 
 _METRICS_SQL_BODY = f"""
   count(*) FILTER (WHERE {VALID_SQL})::BIGINT AS rows,
@@ -84,7 +86,7 @@ SCORED_COLUMNS = [("run_id", "bigint"), ("listing_id", "bigint"), ("model", "str
 
 def _nan_sql(c: str, t: str) -> str:
     if t == "double":
-        return f"coalesce(isnan({c}), false)"
+        return f"coalesce({sql_isnan(c)}, false)"
     if t == "string":
         return f"coalesce(regexp_matches({c}, '^\\s*(?i:nan)\\s*$'), false)"
     return "false"

@@ -18,6 +18,15 @@ from tabfit.plans.preset import (
 _NAN = r"^\s*(?i:nan)\s*$"
 
 
+def isnan(c: str) -> str:
+    """NaN test on a stored double column.
+
+    The value goes through text so that DuckDB cannot decide the test from
+    parquet column statistics, which do not record NaN.
+    """
+    return f"isnan(CAST(CAST({c} AS VARCHAR) AS DOUBLE))"
+
+
 def number(c: str) -> str:
     return f"CASE WHEN regexp_matches({c}, '{NUMBER_PATTERN}') THEN TRY_CAST({c} AS DOUBLE) END"
 
