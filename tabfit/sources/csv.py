@@ -34,7 +34,8 @@ def read_text_csv(
 
     Quoted fields may hold commas, line breaks and doubled quotes (``""`` is one
     quote); a backslash is an ordinary character; LF and CRLF both end a record;
-    an empty cell, quoted or bare, is NULL. No type is inferred. Multi-line files
+    an empty cell, quoted or bare, is NULL; a line break inside quotes is read as
+    LF. No type is inferred. Multi-line files
     cannot be split, so parallelism comes from the number of files.
     """
     return (
