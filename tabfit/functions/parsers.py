@@ -37,6 +37,11 @@ NUMBER_PATTERN = (
 
 _NAN_PATTERN = r"^\s*(?i:nan)\s*$"
 
+# White space as the patterns above understand it (Java's \s).
+_WHITESPACE = " \t\n\u000b\f\r"
+# Text longer than this (in bytes) is searched for NaN only if its first character allows it.
+_SHORT_TEXT = 32
+
 
 def parse_number(col: Column | str) -> Column:
     """Read numeric text as a double; anything else (empty, '1,204', 't', '95%') is NULL.
@@ -100,7 +105,13 @@ def reads_as_nan(col: Column | str, data_type: str = "string") -> Column:
     if data_type in ("double", "float"):
         return F.coalesce(F.isnan(c), F.lit(False))
     if data_type == "string":
-        return F.coalesce(c.rlike(_NAN_PATTERN), F.lit(False))
+        # A regex search tries every start position, which is slow on long text
+        # such as descriptions. Text that reads as NaN starts with white space or
+        # with 'n', so longer text is searched only when its first character is
+        # one of those; octet_length and a one-character substring are O(1).
+        first = F.substring(c, 1, 1)
+        maybe = (F.octet_length(c) <= _SHORT_TEXT) | first.isin(*_WHITESPACE, "n", "N")
+        return F.coalesce(F.when(maybe, c.rlike(_NAN_PATTERN)).otherwise(F.lit(False)), F.lit(False))
     return F.lit(False)
 
 

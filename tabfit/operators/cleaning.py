@@ -94,15 +94,21 @@ def filter_bounds(df: DataFrame, bounds: Bounds) -> DataFrame:
 
 
 def complete_predicate(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
-    """True where none of the columns is NULL or (for floating columns) NaN."""
+    """True where none of the columns is NULL or (for floating columns) NaN.
+
+    Each column is referenced once (``NOT isnan(coalesce(c, NaN))``): when ``c``
+    is a parse expression, Catalyst inlines it into the filter, and one copy per
+    column keeps the generated code small enough for the JIT compiler.
+    """
     columns = list(columns) if columns is not None else df.columns
     types = {f.name: f.dataType for f in df.schema.fields}
     predicate = F.lit(True)
     for column in columns:
         c = F.col(column)
-        ok = c.isNotNull()
         if isinstance(types[column], (DoubleType, FloatType)):
-            ok = ok & ~F.isnan(c)
+            ok = ~F.isnan(F.coalesce(c, F.lit(float("nan"))))
+        else:
+            ok = c.isNotNull()
         predicate = predicate & ok
     return predicate
 

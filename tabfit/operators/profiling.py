@@ -40,6 +40,14 @@ def empty_test(df: DataFrame, column: str) -> Column:
     return test
 
 
+def blank_test(df: DataFrame, column: str) -> Column:
+    """Exactly '' (text only). NULL, NaN text and '' never overlap, so
+    ``empties = nulls + nans + blanks`` and each cell is tested once per kind."""
+    if _kind(df.schema[column].dataType) != "string":
+        return F.lit(False)
+    return F.coalesce(F.col(column) == F.lit(""), F.lit(False))
+
+
 def _count_per_column(df: DataFrame, test) -> DataFrame:
     return df.agg(*[F.count_if(test(df, c)).alias(c) for c in df.columns])
 
@@ -56,22 +64,31 @@ def nan_counts(df: DataFrame) -> DataFrame:
 
 def empty_counts(df: DataFrame) -> DataFrame:
     """One row: cells that are NULL, NaN or exactly '' per column (' ' is not empty)."""
-    return _count_per_column(df, empty_test)
+    sums = [(F.count_if(null_test(df, c)) + F.count_if(nan_test(df, c)) + F.count_if(blank_test(df, c))).alias(c)
+            for c in df.columns]
+    return df.agg(*sums)
 
 
 def missing_value_report(df: DataFrame) -> DataFrame:
     """One row per column, in table order: nulls, nans, empties and the row count.
 
     Computed as one global aggregate of ``3 * columns + 1`` counts, then turned
-    into rows with ``stack``; only that one aggregate row is shuffled.
+    into rows; only the one partial row per task is shuffled.
+    """
+    return unstack_counts(df.agg(*missing_aggregates(df)), df.columns)
+
+
+def missing_aggregates(df: DataFrame) -> list[Column]:
+    """``__rows`` and per column ``n<i>`` (NULL), ``a<i>`` (NaN) and ``e<i>`` (empty) counts.
+
+    Empty cells are derived as NULL + NaN + blank, since the three never overlap.
     """
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, c in enumerate(df.columns):
-        aggs.append(F.count_if(null_test(df, c)).alias(f"n{i}"))
-        aggs.append(F.count_if(nan_test(df, c)).alias(f"a{i}"))
-        aggs.append(F.count_if(empty_test(df, c)).alias(f"e{i}"))
-    wide = df.agg(*aggs)
-    return unstack_counts(wide, df.columns)
+        nulls, nans = F.count_if(null_test(df, c)), F.count_if(nan_test(df, c))
+        aggs += [nulls.alias(f"n{i}"), nans.alias(f"a{i}"),
+                 (nulls + nans + F.count_if(blank_test(df, c))).alias(f"e{i}")]
+    return aggs
 
 
 def unstack_counts(wide: DataFrame, columns: list[str]) -> DataFrame:

@@ -160,18 +160,19 @@ class Selection:
 
 def cross_validate(df: DataFrame, formula: str, candidates: Sequence[Candidate], folds: int = 2,
                    seed: int = 24, key: str | None = None, fold_col: str | None = None,
-                   parallelism: int = 8) -> list[CandidateScore]:
+                   parallelism: int = 8, persist: bool = True) -> list[CandidateScore]:
     """Metrics of every candidate on every fold, fitted on the other folds.
 
-    Folds come from ``fold_col`` if given, else from a hash of ``key``. The
-    input is persisted for the duration and released afterwards.
+    Folds come from ``fold_col`` if given, else from a hash of ``key``. With
+    ``persist`` the input is cached for the duration and released afterwards;
+    pass ``persist=False`` when the caller has cached it already.
     """
     if fold_col is None:
         if key is None:
             raise ValueError("cross-validation needs a row key or a fold column")
         df = assign_folds(df, folds, seed, key, name="__fold")
         fold_col = "__fold"
-    data = df.persist(StorageLevel.MEMORY_AND_DISK)
+    data = df.persist(StorageLevel.MEMORY_AND_DISK) if persist else df
     try:
         tasks = [(c, k) for c in candidates for k in range(folds)]
 
@@ -186,7 +187,8 @@ def cross_validate(df: DataFrame, formula: str, candidates: Sequence[Candidate],
 
         results = _run_all(run, tasks, parallelism)
     finally:
-        data.unpersist()
+        if persist:
+            data.unpersist()
     scores = {c: CandidateScore(c) for c in candidates}
     for cand, row in results:
         scores[cand].fold_metrics.append(row)
@@ -215,17 +217,29 @@ def pick_best(scores: Sequence[CandidateScore], metric: str) -> Candidate:
 
 def select_model(df: DataFrame, formula: str, candidates: Sequence[Candidate], folds: int = 2,
                  metric: str = "r2", seed: int = 24, key: str | None = None,
-                 fold_col: str | None = None, refit: bool = True, parallelism: int = 8) -> Selection:
-    """Cross-validate all candidates on the same folds and refit the best on all of ``df``."""
+                 fold_col: str | None = None, refit: bool = True, parallelism: int = 8,
+                 persist: bool = True) -> Selection:
+    """Cross-validate all candidates on the same folds and refit the best on all of ``df``.
+
+    With ``persist`` the rows (with their folds) are cached for all fits and
+    released afterwards; pass ``persist=False`` when the caller caches them.
+    """
     if metric not in LARGER_IS_BETTER:
         raise ValueError(f"unknown metric {metric!r}")
-    data = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if fold_col is None:
+        if key is None:
+            raise ValueError("model selection needs a row key or a fold column")
+        df = assign_folds(df, folds, seed, key, name="__fold")
+        fold_col = "__fold"
+    data = df.persist(StorageLevel.MEMORY_AND_DISK) if persist else df
     try:
-        scores = cross_validate(data, formula, candidates, folds, seed, key, fold_col, parallelism)
+        scores = cross_validate(data, formula, candidates, folds, seed, fold_col=fold_col,
+                                parallelism=parallelism, persist=False)
         best = pick_best(scores, metric)
         model = fit_model(data, formula, best.family, best.param_map(), seed) if refit else None
     finally:
-        data.unpersist()
+        if persist:
+            data.unpersist()
     return Selection(best, model, metric, scores)
 
 

@@ -7,6 +7,7 @@ from fitted parameters, and scores are aggregates.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,23 +58,26 @@ def capacity_price(raw: DataFrame, seed: int = 24) -> DataFrame:
 
     Prepares the model table, splits it by listing id, fits least squares of
     price on accommodates and bedrooms on the train rows (one aggregated pass of
-    the normal equations) and scores the test rows in one aggregate. Only the
-    three coefficients and the metrics reach the driver.
+    the normal equations) and scores the test rows in one aggregate. The model
+    rows are parsed once and kept in memory (spilling to disk) for both passes;
+    only the coefficients and the metrics reach the driver, and the one-row
+    report is returned as a table.
     """
-    rows = prepare_listings(raw, key="id")
-    train, test = train_test(rows, key="id", seed=seed)
-    model = fit_linear(train, TWO_FEATURES)
-    reg = model.stages[-1]
-    w = reg.coefficients.toArray()
-    return regression_metrics(predict(model, test)).select(
-        F.lit(float(reg.intercept)).alias("intercept"),
-        F.lit(float(w[0])).alias("slope_accommodates"),
-        F.lit(float(w[1])).alias("slope_bedrooms"),
-        F.lit(int(reg.summary.numInstances)).cast("bigint").alias("train_rows"),
-        F.col("rows").alias("test_rows"),
-        F.col("r2").alias("test_r2"),
-        F.col("rmse").alias("test_rmse"),
-    )
+    spark = raw.sparkSession
+    rows = prepare_listings(raw, key="id").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        train, test = train_test(rows, key="id", seed=seed)
+        model = fit_linear(train, TWO_FEATURES)
+        reg = model.stages[-1]
+        w = reg.coefficients.toArray()
+        m = regression_metrics(predict(model, test)).first()
+        report = (float(reg.intercept), float(w[0]), float(w[1]), int(reg.summary.numInstances),
+                  int(m["rows"]), m["r2"], m["rmse"])
+    finally:
+        rows.unpersist()
+    return spark.createDataFrame(
+        [report], "intercept double, slope_accommodates double, slope_bedrooms double, train_rows bigint, "
+                  "test_rows bigint, test_r2 double, test_rmse double")
 
 
 def capacity_price_entry(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -187,8 +187,9 @@ def price_model(spark: SparkSession, rows: DataFrame, candidates: list[Candidate
     train, test = limit_rows(train, limit, order_by=[key]), limit_rows(test, limit, order_by=[key])
     train = assign_folds(train, folds, seed, key, name="__fold").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        selection = select_model(train, formula, candidates, folds, metric, seed, fold_col="__fold")
         train_rows = train.count()
+        selection = select_model(train, formula, candidates, folds, metric, seed, fold_col="__fold",
+                                 persist=False)
     finally:
         train.unpersist()
     model = selection.model
@@ -211,9 +212,17 @@ def price_model(spark: SparkSession, rows: DataFrame, candidates: list[Candidate
 
 
 def price_model_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The whole price job from raw scraped rows, with the default grid; one summary row."""
+    """The whole price job from raw scraped rows, with the default grid; one summary row.
+
+    The model table is written first and read back, so the fits read compact
+    typed columns instead of parsing raw text again, and a lost executor
+    recomputes from that table rather than from the raw rows.
+    """
     output_dir = output_dir or work_path(spark, "price_model", unique=True)
-    rows = prepare_listings(read_table(spark, tables_dir, "listing_scrapes"), key="id")
+    model_table = f"{output_dir}/model_table"
+    prepare_listings(read_table(spark, tables_dir, "listing_scrapes"), key="id") \
+        .write.mode("overwrite").parquet(model_table)
+    rows = spark.read.parquet(model_table)
     candidates = grid_candidates(spark, tables_dir, DEFAULT_GRID_ID)
     return price_model(spark, rows, candidates, "id", output_dir).summary
 
@@ -264,7 +273,7 @@ def select_by_group(spark: SparkSession, rows: DataFrame, group: str, candidates
 
         def run(value):
             sel = select_model(train.where(F.col(group) == value), formula, candidates, FOLDS, "r2",
-                               SPLIT_SEED, fold_col="__fold", parallelism=4)
+                               SPLIT_SEED, fold_col="__fold", parallelism=4, persist=False)
             m = regression_metrics(predict(sel.model, test.where(F.col(group) == value))).first()
             r2 = m["r2"] if m["rows"] >= 2 else None
             return (value, sel.best.family, sel.best.params_text, sel.best_score, r2, m["rows"])

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tabfit.operators.metrics import metric_aggregates
 from tabfit.operators.ordered import max_before
-from tabfit.operators.profiling import empty_test, nan_test, null_test, unstack_counts
+from tabfit.operators.profiling import missing_aggregates, unstack_counts
 from tabfit.plans.listings import clean_listings, model_predicate
 from tabfit.plans.modeling import score_listings
 from tabfit.plans.preset import MODEL_COLUMNS
@@ -206,11 +206,7 @@ def start_missing_counts(raw: DataFrame, output: str, checkpoint: str,
                          trigger: Mapping[str, Any] | None = None) -> StreamingQuery:
     """Keep NULL, NaN and empty counts per column; the result table is replaced each batch."""
     columns = raw.columns
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, c in enumerate(columns):
-        aggs += [F.count_if(null_test(raw, c)).alias(f"n{i}"),
-                 F.count_if(nan_test(raw, c)).alias(f"a{i}"),
-                 F.count_if(empty_test(raw, c)).alias(f"e{i}")]
+    aggs = missing_aggregates(raw)
 
     def process(totals: DataFrame, batch_id: int) -> None:
         unstack_counts(totals, columns).write.mode("overwrite").parquet(output)
