@@ -243,6 +243,16 @@ def select_model(df: DataFrame, formula: str, candidates: Sequence[Candidate], f
     return Selection(best, model, metric, scores)
 
 
+def grid_search(df: DataFrame, formula: str, family: str, grid: Mapping[str, Sequence[float]] | None = None,
+                folds: int = 2, metric: str = "r2", seed: int = 24, key: str | None = None,
+                fold_col: str | None = None, parallelism: int = 8) -> Selection:
+    """Cross-validate every point of one family's grid (names it does not know are skipped
+    with a warning; an empty grid gives one default candidate) and refit the best."""
+    candidates = grid_from_dict({family: dict(grid or {})})
+    return select_model(df, formula, candidates, folds, metric, seed, key, fold_col,
+                        parallelism=parallelism)
+
+
 def leaderboard(spark: SparkSession, selection: Selection) -> DataFrame:
     """``(rank, candidate_no, family, params, label, metric, score)``, best first.
 
