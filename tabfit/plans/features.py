@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabfit.functions.random import keyed_uniform
 from tabfit.operators.cleaning import drop_incomplete, filter_bounds, select_columns
 from tabfit.operators.profiling import grouped_hit_rate, hit_rate, null_counts
 from tabfit.operators.sampling import assign_folds, limit_rows, partition_sizes, rebalance, split_label, with_uniform

@@ -18,7 +18,6 @@ from tabfit.operators.models import (
     feature_importances,
     fit_glm,
     fit_linear,
-    fit_model,
     fit_tree,
     features_as_array,
     formula_features,

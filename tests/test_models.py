@@ -13,12 +13,10 @@ from pyspark.sql import functions as F
 from tabfit.operators.metrics import regression_metrics
 from tabfit.operators.models import (
     feature_names,
-    fit_glm,
     fit_linear,
     fit_model,
     formula_features,
     model_coefficients,
-    predict,
 )
 from tabfit.operators.selection import (
     Candidate,

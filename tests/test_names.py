@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tabfit.functions.names import clean_name, clean_name_expr
 from tabfit.operators.cleaning import ColumnNameError, name_problems, sanitize_columns

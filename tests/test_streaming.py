@@ -5,8 +5,6 @@ from __future__ import annotations
 
 import tempfile
 import time
-from collections import Counter
-
 import pandas as pd
 import pytest
 from comparison import diff
