@@ -64,6 +64,9 @@ def model_predicate(df: DataFrame) -> Column:
 def model_rows(clean: DataFrame, key: str | None = "id", extra: tuple[str, ...] = ()) -> DataFrame:
     """Key (if any), extra columns, label and features of rows that pass :func:`model_predicate`."""
     keep = ([key] if key else []) + list(extra) + MODEL_COLUMNS
+    missing = [c for c in keep if c not in clean.columns]
+    if missing:
+        raise ValueError(f"listing table lacks model columns {missing}")
     return clean.where(model_predicate(clean)).select(*keep)
 
 
