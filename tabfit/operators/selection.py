@@ -22,8 +22,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabfit.operators.metrics import regression_metrics
-from tabfit.operators.models import fit_model, predict
+from tabfit.operators.metrics import METRICS, metric_aggregates
+from tabfit.operators.models import fit_model, formula_features, make_regressor
 from tabfit.operators.sampling import assign_folds
 
 log = logging.getLogger(__name__)
@@ -163,9 +163,12 @@ def cross_validate(df: DataFrame, formula: str, candidates: Sequence[Candidate],
                    parallelism: int = 8, persist: bool = True) -> list[CandidateScore]:
     """Metrics of every candidate on every fold, fitted on the other folds.
 
-    Folds come from ``fold_col`` if given, else from a hash of ``key``. With
-    ``persist`` the input is cached for the duration and released afterwards;
-    pass ``persist=False`` when the caller has cached it already.
+    Folds come from ``fold_col`` if given, else from a hash of ``key``. Within a
+    fold every candidate trains on the same rows, so the formula is fitted once
+    per fold, the regressors are fitted concurrently on its output, and all
+    candidates are scored in one aggregate over the fold's rows (one prediction
+    column per candidate). With ``persist`` the input is cached for the duration
+    and released afterwards; pass ``persist=False`` when the caller caches it.
     """
     if fold_col is None:
         if key is None:
@@ -174,18 +177,32 @@ def cross_validate(df: DataFrame, formula: str, candidates: Sequence[Candidate],
         fold_col = "__fold"
     data = df.persist(StorageLevel.MEMORY_AND_DISK) if persist else df
     try:
-        tasks = [(c, k) for c in candidates for k in range(folds)]
+        prepared = {}
 
-        def run(task):
-            cand, k = task
+        def prepare(k):
             train = data.where(F.col(fold_col) != k)
-            valid = data.where(F.col(fold_col) == k)
-            model = fit_model(train, formula, cand.family, cand.param_map(), seed)
-            row = regression_metrics(predict(model, valid)).first().asDict()
-            row["fold"] = k
-            return cand, row
+            shaper = formula_features(train, "label", formula).fit(train)
+            prepared[k] = (shaper, shaper.transform(train).select("features", "label"))
+
+        _run_all(prepare, list(range(folds)), parallelism)
+
+        def fit(task):
+            cand, k = task
+            return cand, k, make_regressor(cand.family, cand.param_map(), seed).fit(prepared[k][1])
 
-        results = _run_all(run, tasks, parallelism)
+        fitted = _run_all(fit, [(c, k) for c in candidates for k in range(folds)], parallelism)
+
+        def score(k):
+            valid = prepared[k][0].transform(data.where(F.col(fold_col) == k))
+            models = [(i, m) for i, (c, kk, m) in enumerate(fitted) if kk == k]
+            for i, m in models:
+                valid = m.setPredictionCol(f"__p{i}").transform(valid)
+            aggs = [a for i, _ in models for a in _prefixed(metric_aggregates("label", f"__p{i}"), f"m{i}_")]
+            row = valid.agg(*aggs).first().asDict()
+            return [(fitted[i][0], {**{name: row[f"m{i}_{name}"] for name in ("rows", *METRICS)}, "fold": k})
+                    for i, _ in models]
+
+        results = [r for part in _run_all(score, list(range(folds)), parallelism) for r in part]
     finally:
         if persist:
             data.unpersist()
@@ -197,6 +214,10 @@ def cross_validate(df: DataFrame, formula: str, candidates: Sequence[Candidate],
     return [scores[c] for c in candidates]
 
 
+def _prefixed(aggs, prefix: str):
+    return [a.alias(prefix + name) for a, name in zip(aggs, ("rows", *METRICS))]
+
+
 def _run_all(fn, tasks, parallelism):
     if parallelism <= 1 or len(tasks) <= 1:
         return [fn(t) for t in tasks]

@@ -252,36 +252,41 @@ def price_model_limited_run(spark: SparkSession, tables_dir: str, n: int | None
 
 def select_by_group(spark: SparkSession, rows: DataFrame, group: str, candidates: list[Candidate],
                     key: str = KEY, formula: str = TWO_FEATURES, min_fold_rows: int = 10,
-                    parallelism: int = 4) -> DataFrame:
+                    parallelism: int = 4, work_dir: str | None = None) -> DataFrame:
     """Run the model selection separately for each value of ``group``.
 
-    Groups with at least ``min_fold_rows`` training rows in every fold are
-    selected independently (each with its own distributed fits); the train rows
-    with their folds are persisted once and filtered per group. Returns
-    ``group, family, params, cv_r2, test_r2, test_rows`` (test_r2 NULL below 2
-    test rows).
+    The train rows (with their folds) and test rows are written once,
+    partitioned by ``group``, under ``work_dir`` (a fresh folder in the shared
+    work area by default). Each group with at least ``min_fold_rows`` training
+    rows in every fold then reads only its own partition, is selected with its
+    own distributed fits (cached for the duration) and scored on its test rows.
+    Returns ``group, family, params, cv_r2, test_r2, test_rows`` (test_r2 NULL
+    below 2 test rows).
     """
+    work_dir = work_dir or work_path(spark, "by_group", unique=True)
     train, test = train_test(rows, key=key)
-    train = assign_folds(train, FOLDS, SPLIT_SEED, key, name="__fold").persist(StorageLevel.MEMORY_AND_DISK)
-    test = test.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        sizes = train.groupBy(group).pivot("__fold", list(range(FOLDS))).count().fillna(0)
-        ok = F.least(*[F.col(str(k)) for k in range(FOLDS)]) >= min_fold_rows
-        groups = [r[group] for r in sizes.where(ok).orderBy(group).limit(MAX_GROUPS + 1).collect()]
-        if len(groups) > MAX_GROUPS:
-            raise ValueError(f"more than {MAX_GROUPS} groups in {group}")
-
-        def run(value):
-            sel = select_model(train.where(F.col(group) == value), formula, candidates, FOLDS, "r2",
-                               SPLIT_SEED, fold_col="__fold", parallelism=4, persist=False)
-            m = regression_metrics(predict(sel.model, test.where(F.col(group) == value))).first()
-            r2 = m["r2"] if m["rows"] >= 2 else None
-            return (value, sel.best.family, sel.best.params_text, sel.best_score, r2, m["rows"])
-
-        out = _run_all(run, groups, parallelism)
-    finally:
-        train.unpersist()
-        test.unpersist()
+    train = assign_folds(train, FOLDS, SPLIT_SEED, key, name="__fold")
+    train.write.mode("overwrite").partitionBy(group).parquet(f"{work_dir}/train")
+    test.write.mode("overwrite").partitionBy(group).parquet(f"{work_dir}/test")
+    train_schema = train.select(*[c for c in train.columns if c != group], group).schema
+    test_schema = test.select(*[c for c in test.columns if c != group], group).schema
+    stored_train = spark.read.schema(train_schema).parquet(f"{work_dir}/train")
+    stored_test = spark.read.schema(test_schema).parquet(f"{work_dir}/test")
+
+    sizes = stored_train.groupBy(group).pivot("__fold", list(range(FOLDS))).count().fillna(0)
+    ok = F.least(*[F.col(str(k)) for k in range(FOLDS)]) >= min_fold_rows
+    groups = [r[group] for r in sizes.where(ok).orderBy(group).limit(MAX_GROUPS + 1).collect()]
+    if len(groups) > MAX_GROUPS:
+        raise ValueError(f"more than {MAX_GROUPS} groups in {group}")
+
+    def run(value):
+        mine = stored_train.where(F.col(group) == value)
+        sel = select_model(mine, formula, candidates, FOLDS, "r2", SPLIT_SEED, fold_col="__fold", parallelism=4)
+        m = regression_metrics(predict(sel.model, stored_test.where(F.col(group) == value))).first()
+        r2 = m["r2"] if m["rows"] >= 2 else None
+        return (value, sel.best.family, sel.best.params_text, sel.best_score, r2, m["rows"])
+
+    out = _run_all(run, groups, parallelism)
     return spark.createDataFrame(out, f"{group} string, family string, params string, cv_r2 double, "
                                       "test_r2 double, test_rows bigint")
 
