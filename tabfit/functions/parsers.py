@@ -18,13 +18,13 @@ _DECIMAL = r"([0-9]+([.][0-9]*)?|[.][0-9]+)"
 # Money: optional leading spaces and '$', then a number that may hold thousands commas.
 MONEY_PATTERN = r"^ *[$]?([0-9][0-9,]*([.][0-9]*)?|[.][0-9]+)"
 
-# The original job's money pattern: it stops at the first comma and may match nothing.
+# The legacy money pattern: it stops at the first comma and may match nothing.
 MONEY_TRUNCATING_PATTERN = r"\$?(\d*\.?\d*)"
 
 # Quantity: a number that starts the text (after spaces) and is followed by a space.
 QUANTITY_PATTERN = r"^ *" + _DECIMAL + r"[ ]"
 
-# The original job's quantity pattern: the leftmost number (possibly empty) before a space.
+# The legacy quantity pattern: the leftmost number (possibly empty) before a space.
 QUANTITY_UNANCHORED_PATTERN = r"([0-9]*[.]?[0-9]*) "
 
 # Text that denotes a double: a signed decimal with optional exponent, NaN or infinity,
@@ -57,7 +57,7 @@ def parse_money(col: Column | str, thousands: str | None = ",") -> Column:
     """Dollar amount of text such as '$1,250.00' (1250.0); other text gives NULL.
 
     Leading spaces and one '$' are allowed before the number. With
-    ``thousands=None`` the result is that of the original job, which stops at the
+    ``thousands=None`` the result is that of the legacy parser, which stops at the
     first comma (see :func:`parse_money_truncating`).
     """
     if thousands is None:
@@ -67,7 +67,7 @@ def parse_money(col: Column | str, thousands: str | None = ",") -> Column:
 
 
 def parse_money_truncating(col: Column | str) -> Column:
-    """Money as the original job parsed it: '$1,250.00' gives 1.0 and ' $80' gives NULL."""
+    """Money as the legacy parser read it: '$1,250.00' gives 1.0 and ' $80' gives NULL."""
     return F.regexp_extract(as_col(col), MONEY_TRUNCATING_PATTERN, 1).try_cast("double")
 
 
@@ -92,7 +92,7 @@ def parse_quantity(col: Column | str) -> Column:
 
 
 def parse_quantity_unanchored(col: Column | str) -> Column:
-    """Count as the original job parsed it: the leftmost number before a space ('x2 baths' is 2)."""
+    """Count as the legacy parser read it: the leftmost number before a space ('x2 baths' is 2)."""
     return F.regexp_extract(as_col(col), QUANTITY_UNANCHORED_PATTERN, 1).try_cast("double")
 
 

@@ -103,19 +103,6 @@ def predict(model: PipelineModel, df: DataFrame, keep: Sequence[str] = ()) -> Da
     return model.transform(df).select(*keep, "label", "prediction")
 
 
-def predict_unlabeled(model: PipelineModel, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Predictions for rows that may lack a label: the regressor applied to assembled features.
-
-    The fitted formula needs its label column, so a NULL label is replaced by 0
-    before the formula runs; the original label is kept as ``label``.
-    """
-    formula, regressor = model.stages[0], model.stages[-1]
-    label = formula.getOrDefault("formula").split("~")[0].strip()
-    filled = df.withColumn("__label", F.col(label)).fillna({label: 0.0})
-    out = regressor.transform(formula.transform(filled).drop("label"))
-    return out.select(*keep, F.col("__label").alias("label"), "prediction")
-
-
 def feature_names(model: PipelineModel, df: DataFrame) -> list[str]:
     """Names of the slots of ``features``, read from the column metadata (no job runs)."""
     schema = model.stages[0].transform(df.limit(0)).schema["features"]

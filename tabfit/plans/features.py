@@ -48,7 +48,7 @@ def model_split(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFr
     return train_test(feature_model_rows(features_table(spark, tables_dir)))
 
 
-# SQL fragments for the reference SQL below.
+# DuckDB SQL fragments for the expected-result SQL below.
 MODEL_ROWS_SQL = (
     "SELECT * FROM listing_features WHERE price > 0 AND price < 900000000 AND bedrooms > 0 AND "
     + " AND ".join(f"{c} IS NOT NULL AND NOT {sql_isnan(c)}" for c in MODEL_COLUMNS)

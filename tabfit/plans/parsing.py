@@ -39,7 +39,7 @@ FROM listing_scrapes GROUP BY price
 
 
 def parse_money_truncating_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each distinct raw price text with the original job's truncating parse and row count."""
+    """Each distinct raw price text with the legacy truncating parse and row count."""
     counts = _value_counts(spark, tables_dir, "price", "raw_price")
     return counts.select("raw_price", parse_money_truncating("raw_price").alias("price"), "rows")
 

@@ -12,7 +12,7 @@ MODEL_COLUMNS = [
 LABEL = "price"
 FEATURES = MODEL_COLUMNS[1:]
 
-# Raw listing columns read as numbers, in the order the original job casts them.
+# Raw listing columns read as numbers, in the order the legacy cleaning job cast them.
 NUMBER_COLUMNS = [
     "bathrooms_text", "host_id", "host_response_rate", "host_acceptance_rate",
     "host_listings_count", "host_total_listings_count", "accommodates", "bathrooms",

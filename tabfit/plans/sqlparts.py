@@ -1,4 +1,4 @@
-"""DuckDB SQL fragments that restate the listing parsers, for the reference SQL of queries.
+"""DuckDB SQL fragments that restate the listing parsers, for the SQL that states what queries return.
 
 Each function returns SQL text for one column expression; the patterns are the
 same as those of :mod:`tabfit.functions.parsers`.
