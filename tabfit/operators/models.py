@@ -116,11 +116,12 @@ def model_name(model: PipelineModel) -> str:
     return type(model.stages[-1]).__name__.removesuffix("Model")
 
 
-def model_coefficients(spark: SparkSession, model: PipelineModel, df: DataFrame) -> DataFrame:
+def model_coefficients(model: PipelineModel, df: DataFrame) -> DataFrame:
     """``(model, term, coefficient)``: the intercept then one row per feature slot.
 
     A tree has no coefficients: a warning is logged and the table is empty.
     """
+    spark = df.sparkSession
     schema = "model string, term string, coefficient double"
     reg = model.stages[-1]
     name = model_name(model)

@@ -112,6 +112,27 @@ def grid_from_dict(grid: Mapping[str, Mapping[str, Sequence[float]]]) -> list[Ca
     return expand_grid(rows, families=list(grid))
 
 
+# The selection job's default grid: two candidates per family.
+DEFAULT_GRID = {
+    "LinearRegression": {"elasticNetParam": [0.5, 1.0]},
+    "GeneralizedLinearRegression": {"regParam": [0.5, 1.0]},
+    "DecisionTreeRegressor": {"minInfoGain": [0.01, 0.3]},
+}
+
+
+def candidates_for(grids: Mapping[str, Mapping[str, Sequence[float]]] | None = None,
+                   params: Mapping[str, Sequence[float]] | None = None) -> list[Candidate]:
+    """Candidates for every family.
+
+    ``params`` is one grid given to every family, each taking the names it
+    knows (others are skipped with a warning); ``grids`` gives each family its
+    own grid; with neither, :data:`DEFAULT_GRID` is used.
+    """
+    if params is not None:
+        return grid_from_dict({fam: dict(params) for fam in FAMILIES})
+    return grid_from_dict(grids if grids is not None else DEFAULT_GRID)
+
+
 MAX_GRID_ROWS = 100_000
 
 

@@ -47,7 +47,7 @@ ALL_FEATURES = "price ~ " + " + ".join(FEATURES)
 
 def coefficient_rows(spark: SparkSession, model: PipelineModel, df: DataFrame) -> DataFrame:
     """``(term, coefficient)`` rows of a linear model: intercept first, then each feature."""
-    return model_coefficients(spark, model, df).select("term", "coefficient")
+    return model_coefficients(model, df).select("term", "coefficient")
 
 
 # --- the entry job: from raw scrapes to held-out scores -------------------------------------
@@ -213,7 +213,7 @@ def model_coefficients_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Name, intercept and coefficients of a fifteen-feature Gaussian ridge GLM (regParam 0.5)."""
     train = _train(spark, tables_dir)
     model = fit_glm(train, ALL_FEATURES, regParam=0.5)
-    return model_coefficients(spark, model, train)
+    return model_coefficients(model, train)
 
 
 def train_test_gap(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -39,21 +39,6 @@ MODEL_BOUNDS = {"price": (0.0, 900000000.0), "bedrooms": (0.0, None)}
 RAW_KEY_TYPES = {"id": "bigint", "scrape_id": "bigint", "host_id": "bigint",
                  "ingested_at": "timestamp_ntz"}
 
-# Families of the price model and the parameters each accepts in a grid.
-FAMILY_PARAMS = {
-    "LinearRegression": ["regParam", "elasticNetParam"],
-    "GeneralizedLinearRegression": ["regParam"],
-    "DecisionTreeRegressor": ["maxDepth", "maxBins", "minInstancesPerNode", "minInfoGain"],
-}
-FAMILIES = list(FAMILY_PARAMS)
-
-# The selection job's default grid: two candidates per family.
-DEFAULT_GRID = {
-    "LinearRegression": {"elasticNetParam": [0.5, 1.0]},
-    "GeneralizedLinearRegression": {"regParam": [0.5, 1.0]},
-    "DecisionTreeRegressor": {"minInfoGain": [0.01, 0.3]},
-}
-
 SPLIT_SEED = 24
 SPLIT_WEIGHTS = (0.7, 0.3)
 FOLDS = 2

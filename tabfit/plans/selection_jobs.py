@@ -21,6 +21,7 @@ from tabfit.operators.models import fit_model, model_coefficients, predict
 from tabfit.operators.sampling import assign_folds, limit_rows
 from tabfit.operators.selection import (
     Candidate,
+    candidates_for,
     Selection,
     _run_all,
     candidates_table,
@@ -197,7 +198,7 @@ def price_model(spark: SparkSession, rows: DataFrame, candidates: list[Candidate
     tables = {name: f"{output_dir}/{name}" for name in
               ("leaderboard", "coefficients", "predictions", "actual_vs_predicted", "model")}
     leaderboard(spark, selection).write.mode("overwrite").parquet(tables["leaderboard"])
-    model_coefficients(spark, model, test).write.mode("overwrite").parquet(tables["coefficients"])
+    model_coefficients(model, test).write.mode("overwrite").parquet(tables["coefficients"])
     predictions.write.mode("overwrite").parquet(tables["predictions"])
     written = spark.read.parquet(tables["predictions"])
     actual_vs_predicted(written, 50.0).write.mode("overwrite").parquet(tables["actual_vs_predicted"])
@@ -211,6 +212,27 @@ def price_model(spark: SparkSession, rows: DataFrame, candidates: list[Candidate
     return PriceModelResult(selection, summary, tables)
 
 
+def price_job(raw: DataFrame, params: dict | None = None, grids: dict | None = None, folds: int = FOLDS,
+              metric: str = "r2", limit: int | None = None, key: str = "id",
+              output_dir: str | None = None) -> PriceModelResult:
+    """The whole price job on a raw listing table.
+
+    Cleans the rows into the model table (written under ``output_dir`` and read
+    back), splits them by ``key``, selects among the candidates of
+    :func:`tabfit.operators.selection.candidates_for` (``params`` for every
+    family, or per-family ``grids``, or the default grid) by keyed
+    cross-validation on ``metric``, refits the best, scores the held-out rows
+    and writes the reports.
+    """
+    spark = raw.sparkSession
+    output_dir = output_dir or work_path(spark, "price_model", unique=True)
+    model_table = f"{output_dir}/model_table"
+    prepare_listings(raw, key=key).write.mode("overwrite").parquet(model_table)
+    rows = spark.read.parquet(model_table)
+    return price_model(spark, rows, candidates_for(grids, params), key, output_dir,
+                       folds=folds, metric=metric, limit=limit)
+
+
 def price_model_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The whole price job from raw scraped rows, with the default grid; one summary row.
 

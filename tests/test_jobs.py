@@ -78,3 +78,13 @@ def test_latest_model_table_drops_ambiguous_listings(spark, odd):
     clash = one.unionByName(one.withColumn("price", F.lit("$123.00")))
     assert scrapes.latest_model_table(clash).count() == 0
     assert scrapes.latest_model_table(one.unionByName(one)).count() <= 1
+
+
+def test_price_job_from_raw_rows(spark, odd, scratch):
+    raw = spark.read.parquet(f"{odd}/listing_scrapes.parquet")
+    result = selection_jobs.price_job(raw, params={"maxDepth": [1.0]}, output_dir=scratch)
+    row = result.summary.first()
+    # Unpenalised linear and Gaussian fits are the same model; either may win over a stump.
+    assert row.family in ("LinearRegression", "GeneralizedLinearRegression")
+    kept = spark.read.parquet(f"{scratch}/model_table").count()
+    assert row.train_rows + row.test_rows == kept == prepare_listings(raw).count()

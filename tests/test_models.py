@@ -8,6 +8,8 @@ import math
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tabfit.operators.metrics import regression_metrics
@@ -56,7 +58,7 @@ def elastic_net(x, y, lam, alpha, iters=20000):
 
 
 def _terms(spark, model, df):
-    rows = {r.term: r.coefficient for r in model_coefficients(spark, model, df).collect()}
+    rows = {r.term: r.coefficient for r in model_coefficients(model, df).collect()}
     return rows["intercept"], np.array([rows["accommodates"], rows["bedrooms"]])
 
 
@@ -162,7 +164,7 @@ def test_tree_has_no_coefficients(spark, caplog):
     df = spark.createDataFrame([(float(i), float(i % 3)) for i in range(30)], "price double, a double")
     model = fit_model(df, "price ~ a", "DecisionTreeRegressor", {"maxDepth": 2})
     with caplog.at_level(logging.WARNING):
-        assert model_coefficients(spark, model, df).count() == 0
+        assert model_coefficients(model, df).count() == 0
     assert "no coefficients" in caplog.text
 
 
@@ -238,3 +240,32 @@ def test_predictions_and_reload(spark, sf001):
         F.max(F.abs(reloaded.prediction - direct.prediction))).first()[0]
     assert joined == 0.0
     assert reloaded.count() == direct.count()
+
+
+def test_candidates_for_every_family(caplog):
+    from tabfit.operators.selection import candidates_for
+
+    assert [c.label for c in candidates_for()] == [
+        "LinearRegression[0.5]", "LinearRegression[1.0]", "GeneralizedLinearRegression[0.5]",
+        "GeneralizedLinearRegression[1.0]", "DecisionTreeRegressor[0.01]", "DecisionTreeRegressor[0.3]"]
+    with caplog.at_level(logging.WARNING):
+        shared = candidates_for(params={"regParam": [0.1, 1.0], "maxDepth": [2.0]})
+    assert [(c.family, c.params_text) for c in shared] == [
+        ("LinearRegression", "regParam=0.1"), ("LinearRegression", "regParam=1.0"),
+        ("GeneralizedLinearRegression", "regParam=0.1"), ("GeneralizedLinearRegression", "regParam=1.0"),
+        ("DecisionTreeRegressor", "maxDepth=2.0")]
+    assert "maxDepth" in caplog.text and "regParam" in caplog.text
+
+
+@settings(max_examples=50, deadline=None)
+@given(st.dictionaries(st.sampled_from(["regParam", "elasticNetParam", "maxDepth", "bogus"]),
+                       st.lists(st.sampled_from([0.0, 0.5, 1.0, 2.0]), min_size=1, max_size=3, unique=True),
+                       max_size=4))
+def test_grid_size_is_the_product_of_known_value_lists(grid):
+    from tabfit.operators.selection import FAMILY_PARAMS
+
+    cands = grid_from_dict({"LinearRegression": grid})
+    known = [v for k, v in grid.items() if k in FAMILY_PARAMS["LinearRegression"]]
+    assert len(cands) == math.prod(len(v) for v in known)
+    assert len({c.params_text for c in cands}) == len(cands)
+    assert [c.number for c in cands] == list(range(1, len(cands) + 1))
