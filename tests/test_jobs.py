@@ -84,7 +84,9 @@ def test_price_job_from_raw_rows(spark, odd, scratch):
     raw = spark.read.parquet(f"{odd}/listing_scrapes.parquet")
     result = selection_jobs.price_job(raw, params={"maxDepth": [1.0]}, output_dir=scratch)
     row = result.summary.first()
-    # Unpenalised linear and Gaussian fits are the same model; either may win over a stump.
-    assert row.family in ("LinearRegression", "GeneralizedLinearRegression")
+    board = spark.read.parquet(result.tables["leaderboard"]).orderBy("rank").collect()
+    assert len(board) == 3
+    assert (board[0].family, board[0].params) == (row.family, row.params)
+    assert row.cv_r2 == max(r.score for r in board)
     kept = spark.read.parquet(f"{scratch}/model_table").count()
     assert row.train_rows + row.test_rows == kept == prepare_listings(raw).count()
