@@ -130,3 +130,18 @@ def test_metrics_by_run(spark, data_root, scratch):
     q.awaitTermination()
     expected = scored.groupBy("run_id").agg(F.max("model").alias("model"), *metric_aggregates())
     _same(spark.read.parquet(f"{scratch}/out"), expected, digits=4)
+
+
+def test_score_stream_equals_batch(spark, data_root, scratch):
+    from tabfit.plans.modeling import fit_scoring_model, load_model, score_listings
+    from tabfit.streaming.sources import FEATURE_SCHEMA
+
+    tables = f"{data_root}/odd"
+    model = load_model(spark, fit_scoring_model(spark, tables, f"{scratch}/model"))
+    feats = spark.read.parquet(f"{tables}/listing_features.parquet")
+    folder = land(feats, "snapshot_date", f"{scratch}/landed")
+    jobs.start_score_stream(model, _stream(spark, folder, FEATURE_SCHEMA), f"{scratch}/out",
+                            f"{scratch}/ck").awaitTermination()
+    got = spark.read.parquet(f"{scratch}/out")
+    _same(got, score_listings(model, feats))
+    assert got.count() == got.select("feature_id").distinct().count()
