@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import tempfile
 import time
+from datetime import datetime
 import pandas as pd
 import pytest
 from comparison import diff
@@ -20,7 +21,8 @@ from tabfit.streaming.sources import RAW_LISTING_SCHEMA, SCORED_SCHEMA, read_fol
 
 def land(df, order_col, folder, files=4):
     """Write ``df`` as ``files`` files in ``order_col`` order, one after another."""
-    keyed = df.withColumn("__o", F.unix_micros(F.col(order_col).cast("timestamp")))
+    start = F.lit(datetime(1970, 1, 1)).cast("timestamp_ntz")
+    keyed = df.withColumn("__o", F.timestamp_diff("MICROSECOND", start, F.col(order_col).cast("timestamp_ntz")))
     bounds = sorted(set(keyed.approxQuantile("__o", [i / files for i in range(1, files)], 0.0)))
     edges = [None, *bounds, None]
     for lo, hi in zip(edges[:-1], edges[1:]):
