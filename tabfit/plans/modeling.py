@@ -36,6 +36,7 @@ from tabfit.plans.features import (
 )
 from tabfit.plans.listings import prepare_listings
 from tabfit.plans.preset import FEATURES, LABEL
+from tabfit.plans.sqlparts import MODEL_COLUMN_LIST, model_keep_condition, parsed_model_select
 from tabfit.plans.sqlparts import isnan as sql_isnan
 from tabfit.sources.tables import read_table
 from tabfit.sources.workspace import work_path
@@ -129,6 +130,60 @@ FROM p JOIN m USING (feature_id) GROUP BY m.city
 """
 
 
+_TRAIN_CTE = f"""m AS ({MODEL_ROWS_SQL}),
+tr AS (SELECT * FROM m WHERE {SPLIT_U_SQL} < 0.7)"""
+
+# Two-feature Gaussian ridge (regParam 0.5) in closed form: on standardized features the
+# coefficients solve (R + (regParam / sd(price)) I) v = c, with R the feature correlation matrix
+# and c_j = cov(x_j, price) / sd(x_j); each slope is v_j / sd(x_j).
+FIT_GLM_SQL = f"""
+WITH {_TRAIN_CTE},
+mo AS (SELECT avg(price) AS my, avg(accommodates) AS ma, avg(bedrooms) AS mb,
+              stddev_pop(accommodates) AS sa, stddev_pop(bedrooms) AS sb, stddev_pop(price) AS sy,
+              corr(accommodates, bedrooms) AS rho,
+              covar_pop(accommodates, price) / stddev_pop(accommodates) AS c1,
+              covar_pop(bedrooms, price) / stddev_pop(bedrooms) AS c2 FROM tr),
+k AS (SELECT *, 1 + 0.5 / sy AS d FROM mo),
+v AS (SELECT *, (d * c1 - rho * c2) / (d * d - rho * rho) / sa AS w1,
+                (d * c2 - rho * c1) / (d * d - rho * rho) / sb AS w2 FROM k)
+SELECT 'intercept' AS term, my - w1 * ma - w2 * mb AS coefficient FROM v
+UNION ALL SELECT 'accommodates', w1 FROM v
+UNION ALL SELECT 'bedrooms', w2 FROM v
+"""
+
+# Depth-one tree on accommodates: the cut between consecutive distinct values that maximises
+# sumL^2/nL + sumR^2/nR (lowest threshold on ties); one leaf when no cut beats sum^2/n.
+FIT_TREE_SQL = f"""
+WITH {_TRAIN_CTE},
+v AS (SELECT accommodates AS x, count(*) AS n, sum(price) AS s FROM tr GROUP BY 1),
+c AS (SELECT x, lead(x) OVER (ORDER BY x) AS nx, sum(n) OVER (ORDER BY x) AS nl, sum(s) OVER (ORDER BY x) AS sl FROM v),
+t AS (SELECT sum(n) AS nn, sum(s) AS ss FROM v),
+cuts AS (SELECT (x + nx) / 2 AS thr, nl, sl, nn - nl AS nr, ss - sl AS sr,
+                sl * sl / nl + (ss - sl) * (ss - sl) / (nn - nl) AS g, ss * ss / nn AS g0
+         FROM c, t WHERE nx IS NOT NULL),
+best AS (SELECT * FROM cuts ORDER BY g DESC, thr ASC LIMIT 1)
+SELECT thr AS threshold, nl::BIGINT AS left_rows, sl / nl AS left_mean, nr::BIGINT AS right_rows, sr / nr AS right_mean
+FROM best WHERE g > g0 * (1 + 1e-12)
+UNION ALL
+SELECT NULL::DOUBLE, nn::BIGINT, ss / nn, 0::BIGINT, NULL::DOUBLE FROM t
+WHERE NOT EXISTS (SELECT 1 FROM best WHERE g > g0 * (1 + 1e-12))
+"""
+
+# Label and features of each model row: accommodates, bedrooms, then one indicator per room type
+# ordered by descending frequency (ties alphabetical), the least frequent left out.
+FORMULA_FEATURES_SQL = f"""
+WITH m AS ({MODEL_ROWS_SQL}),
+cats AS (SELECT room_type, row_number() OVER (ORDER BY count(*) DESC, room_type ASC) AS rn FROM m GROUP BY room_type),
+keep AS (SELECT room_type, rn FROM cats WHERE rn < (SELECT max(rn) FROM cats))
+SELECT feature_id, price AS label,
+       [accommodates, bedrooms] || coalesce((SELECT list(CASE WHEN k.room_type = m.room_type THEN 1.0 ELSE 0.0 END::DOUBLE
+                                                  ORDER BY k.rn) FROM keep k), []::DOUBLE[]) AS features
+FROM m
+"""
+
+MODEL_SAVE_AND_RELOAD_SQL = f"SELECT feature_id, prediction FROM ({PREDICT_SQL})"
+
+
 # --- single fits -------------------------------------------------------------------------------
 
 def _train(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -351,3 +406,20 @@ SELECT f.feature_id, f.listing_id, f.price AS label,
 FROM listing_features f, c
 WHERE f.accommodates IS NOT NULL AND NOT {sql_isnan('f.accommodates')} AND f.bedrooms IS NOT NULL AND NOT {sql_isnan('f.bedrooms')}
 """
+
+
+CAPACITY_PRICE_ENTRY_SQL = f"""
+WITH parsed AS ({parsed_model_select('listing_scrapes')}),
+m AS (SELECT id, {MODEL_COLUMN_LIST} FROM parsed WHERE {model_keep_condition()}),
+tr AS (SELECT * FROM m WHERE CAST('0x' || substr(md5('split:24:' || CAST(id AS VARCHAR)), 1, 8) AS BIGINT) / 4294967296.0 < 0.7),
+te AS (SELECT * FROM m WHERE CAST('0x' || substr(md5('split:24:' || CAST(id AS VARCHAR)), 1, 8) AS BIGINT) / 4294967296.0 >= 0.7),
+mo AS ({ols_sql('tr')}),
+c AS (SELECT {_coef_sql('mo')}, mo.rows AS train_rows FROM mo),
+p AS (SELECT te.price AS label,
+             c.intercept + c.slope_accommodates * te.accommodates + c.slope_bedrooms * te.bedrooms AS prediction FROM te, c)
+SELECT c.intercept, c.slope_accommodates, c.slope_bedrooms, c.train_rows,
+       (SELECT count(*) FROM te)::BIGINT AS test_rows,
+       (SELECT 1 - avg(power(label - prediction, 2)) / var_pop(label) FROM p) AS test_r2,
+       (SELECT sqrt(avg(power(label - prediction, 2))) FROM p) AS test_rmse
+FROM c
+"""

@@ -43,7 +43,30 @@ def normalize(rows, digits: int = 6) -> Counter:
     return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
 
 
-def diff(spark_rows, duck_rows, digits: int = 6) -> tuple[Counter, Counter]:
-    """(rows only in Spark, rows only in DuckDB) after rounding floats to ``digits`` places."""
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def diff(spark_rows, duck_rows, digits: int = 6, rel: float = 1e-6) -> tuple[Counter, Counter]:
+    """(rows only in Spark, rows only in DuckDB).
+
+    Rows are matched after rounding floats to ``digits`` places; rows left over
+    on both sides are then paired in sorted order and accepted when their
+    floats agree within relative ``rel``, so values on either side of a rounding
+    boundary still match.
+    """
     a, b = normalize(spark_rows, digits), normalize(duck_rows, digits)
-    return a - b, b - a
+    only_a, only_b = a - b, b - a
+    if not only_a or not only_b:
+        return only_a, only_b
+    raw_a = sorted((tuple(_norm(v, 12) for v in r) for r in spark_rows if tuple(_norm(v, digits) for v in r) in only_a), key=repr)
+    raw_b = sorted((tuple(_norm(v, 12) for v in r) for r in duck_rows if tuple(_norm(v, digits) for v in r) in only_b), key=repr)
+    if len(raw_a) == len(raw_b) and all(_close(x, y, rel) for ra, rb in zip(raw_a, raw_b) for x, y in zip(ra, rb)):
+        return Counter(), Counter()
+    return only_a, only_b
