@@ -249,3 +249,30 @@ def rebalance_query(spark: SparkSession, tables_dir: str, partitions: int = 30)
     ids = spark.range(partitions).select(F.col("id").cast("int").alias("partition"))
     return ids.join(sizes, "partition", "left").select(
         "partition", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"))
+
+
+def feature_drift_by_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per monthly snapshot: model rows, mean price and feature means, and the share priced 1,000+.
+
+    A fitted price model goes stale when its inputs drift; comparing these
+    monthly means shows when to refit. One grouped aggregate with map-side
+    partial sums, so a snapshot holding most rows costs no more than any other.
+    """
+    rows = feature_model_rows(features_table(spark, tables_dir))
+    return rows.groupBy("snapshot_date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("price").alias("mean_price"),
+        F.avg("accommodates").alias("mean_accommodates"),
+        F.avg("bedrooms").alias("mean_bedrooms"),
+        F.avg("review_scores_rating").alias("mean_rating"),
+        (F.count_if(F.col("price") >= 1000) / F.count(F.lit(1))).alias("outlier_share"),
+    )
+
+
+FEATURE_DRIFT_BY_SNAPSHOT_SQL = f"""
+WITH m AS ({MODEL_ROWS_SQL})
+SELECT snapshot_date, count(*)::BIGINT AS rows, avg(price) AS mean_price, avg(accommodates) AS mean_accommodates,
+       avg(bedrooms) AS mean_bedrooms, avg(review_scores_rating) AS mean_rating,
+       count(*) FILTER (WHERE price >= 1000) / count(*) AS outlier_share
+FROM m GROUP BY snapshot_date
+"""
