@@ -151,6 +151,52 @@ UNION ALL SELECT 'accommodates', w1 FROM v
 UNION ALL SELECT 'bedrooms', w2 FROM v
 """
 
+def elastic_net_two_sql(source: str, lam: float, alpha: float) -> str:
+    """Exact two-feature elastic-net fit of price on accommodates and bedrooms, as DuckDB SQL.
+
+    On standardized features the objective is ``v'(R + kI)v / 2 - c'v + t(|v1| + |v2|)``
+    with ``k = lam (1 - alpha) / sd(price)`` and ``t = lam alpha``; being strictly convex,
+    its minimum is the one of seven sign patterns (both zero, one zero, or one of four
+    sign pairs) that meets the optimality conditions. Returns one row with
+    ``intercept, w1, w2`` in the original units.
+    """
+    pick = {
+        "v1": ["0", "a1", "0", "pp1", "pn1", "np1", "nn1"],
+        "v2": ["0", "0", "b2", "pp2", "pn2", "np2", "nn2"],
+    }
+    conds = ["abs(c1) <= t AND abs(c2) <= t", "abs(c1) > t AND abs(c2 - rho * a1) <= t",
+             "abs(c2) > t AND abs(c1 - rho * b2) <= t", "pp1 > 0 AND pp2 > 0", "pn1 > 0 AND pn2 < 0",
+             "np1 < 0 AND np2 > 0", "nn1 < 0 AND nn2 < 0"]
+    cases = {v: "CASE " + " ".join(f"WHEN {c} THEN {e}" for c, e in zip(conds, exprs)) + " END"
+             for v, exprs in pick.items()}
+    return f"""
+SELECT my - (v1 / sa) * ma - (v2 / sb) * mb AS intercept, v1 / sa AS w1, v2 / sb AS w2 FROM (
+  SELECT *, {cases['v1']} AS v1, {cases['v2']} AS v2 FROM (
+    SELECT *, sign(c1) * (abs(c1) - t) / d AS a1, sign(c2) * (abs(c2) - t) / d AS b2,
+           (d * (c1 - t) - rho * (c2 - t)) / det AS pp1, (d * (c2 - t) - rho * (c1 - t)) / det AS pp2,
+           (d * (c1 - t) - rho * (c2 + t)) / det AS pn1, (d * (c2 + t) - rho * (c1 - t)) / det AS pn2,
+           (d * (c1 + t) - rho * (c2 - t)) / det AS np1, (d * (c2 - t) - rho * (c1 + t)) / det AS np2,
+           (d * (c1 + t) - rho * (c2 + t)) / det AS nn1, (d * (c2 + t) - rho * (c1 + t)) / det AS nn2
+    FROM (
+      SELECT *, 1 + {lam} * (1 - {alpha}) / sy AS d, {lam} * {alpha} AS t,
+             (1 + {lam} * (1 - {alpha}) / sy) * (1 + {lam} * (1 - {alpha}) / sy) - rho * rho AS det
+      FROM (SELECT avg(price) AS my, avg(accommodates) AS ma, avg(bedrooms) AS mb,
+                   stddev_pop(accommodates) AS sa, stddev_pop(bedrooms) AS sb, stddev_pop(price) AS sy,
+                   corr(accommodates, bedrooms) AS rho,
+                   covar_pop(accommodates, price) / stddev_pop(accommodates) AS c1,
+                   covar_pop(bedrooms, price) / stddev_pop(bedrooms) AS c2 FROM {source}))))
+"""
+
+
+# Two-feature elastic net with regParam 3 and elasticNetParam 0.4 on the train model rows.
+FIT_LINEAR_SQL = f"""
+WITH {_TRAIN_CTE}, f AS ({elastic_net_two_sql('tr', 3.0, 0.4)})
+SELECT 'intercept' AS term, intercept AS coefficient FROM f
+UNION ALL SELECT 'accommodates', w1 FROM f
+UNION ALL SELECT 'bedrooms', w2 FROM f
+"""
+
+
 # Depth-one tree on accommodates: the cut between consecutive distinct values that maximises
 # sumL^2/nL + sumR^2/nR (lowest threshold on ties); one leaf when no cut beats sum^2/n.
 FIT_TREE_SQL = f"""

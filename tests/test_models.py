@@ -269,3 +269,15 @@ def test_grid_size_is_the_product_of_known_value_lists(grid):
     assert len(cands) == math.prod(len(v) for v in known)
     assert len({c.params_text for c in cands}) == len(cands)
     assert [c.number for c in cands] == list(range(1, len(cands) + 1))
+
+
+@pytest.mark.parametrize("lam,alpha", [(0.0, 0.0), (3.0, 0.4), (50.0, 1.0), (400.0, 0.9), (5000.0, 1.0), (2.0, 0.0)])
+def test_exact_two_feature_elastic_net_sql(spark, sf001, train_xy, lam, alpha):
+    import duckdb
+
+    x, y = train_xy
+    con = duckdb.connect()
+    con.register("tr_df", __import__("pandas").DataFrame({"price": y, "accommodates": x[:, 0], "bedrooms": x[:, 1]}))
+    b, w1, w2 = con.execute(modeling.elastic_net_two_sql("tr_df", lam, alpha)).fetchone()
+    eb, ew = elastic_net(x, y, lam, alpha, iters=200000)
+    assert [b, w1, w2] == pytest.approx([eb, *ew], rel=1e-6, abs=1e-9)
