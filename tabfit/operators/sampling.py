@@ -7,6 +7,7 @@ change with partitioning or retries, and keep rows with equal keys together.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 
 from tabfit.functions.random import keyed_uniform
 
+log = logging.getLogger(__name__)
+
 
 def with_uniform(df: DataFrame, names: Sequence[str], seed: int, key: str | None = None) -> DataFrame:
     """Add independent uniform [0, 1) columns, one per name.
@@ -89,8 +92,13 @@ def keyed_sample(df: DataFrame, fraction: float, seed: int, key: str) -> DataFra
 
 
 def rebalance(df: DataFrame, partitions: int = 30) -> DataFrame:
-    """Spread rows evenly over ``partitions`` partitions (round-robin), rows unchanged."""
-    return df.repartition(partitions)
+    """Spread rows evenly over ``partitions`` partitions (round-robin), rows unchanged.
+
+    The partition count of the planned result is logged; planning runs no job.
+    """
+    spread = df.repartition(partitions)
+    log.info("rebalanced into %d partitions", spread.rdd.getNumPartitions())
+    return spread
 
 
 def partition_sizes(df: DataFrame) -> DataFrame:
