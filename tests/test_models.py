@@ -281,3 +281,14 @@ def test_exact_two_feature_elastic_net_sql(spark, sf001, train_xy, lam, alpha):
     b, w1, w2 = con.execute(modeling.elastic_net_two_sql("tr_df", lam, alpha)).fetchone()
     eb, ew = elastic_net(x, y, lam, alpha, iters=200000)
     assert [b, w1, w2] == pytest.approx([eb, *ew], rel=1e-6, abs=1e-9)
+
+
+def test_metrics_agree_with_spark_evaluator(spark, sf001):
+    from pyspark.ml.evaluation import RegressionEvaluator
+
+    preds = spark.read.parquet(f"{sf001}/scored_listings.parquet").where(
+        "label IS NOT NULL AND NOT isnan(label) AND NOT isnan(prediction)")
+    ours = regression_metrics(preds).first()
+    for metric in ("r2", "rmse", "mse", "mae", "var"):
+        theirs = RegressionEvaluator(metricName=metric, labelCol="label", predictionCol="prediction").evaluate(preds)
+        assert ours[metric] == pytest.approx(theirs, rel=1e-9)
