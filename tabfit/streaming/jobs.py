@@ -92,24 +92,36 @@ def first_loads(batch: DataFrame, seen: DataFrame | None) -> DataFrame:
     return earliest.select("__h1", "__h2", "r.*")
 
 
+MAX_PARTS_PER_BATCH = 100_000
+
+
 def start_drop_repeated_loads(raw: DataFrame, output: str, checkpoint: str,
-                              trigger: Mapping[str, Any] | None = None) -> StreamingQuery:
+                              trigger: Mapping[str, Any] | None = None,
+                              shared: str = "scrape_id") -> StreamingQuery:
     """Append each load's first row once; the seen-load keys live beside the checkpoint.
 
-    Batch ``b`` writes its rows to ``output/batch=b`` and its new keys to
-    ``<checkpoint>/seen/batch=b``, each replacing any earlier attempt, and only
-    keys of batches before ``b`` count as seen, so a replayed batch gives the
-    same result.
+    Copies of one load agree on every column but ``ingested_at``, so they share
+    the ``shared`` column (the scrape run). Seen keys are appended, with their
+    batch id, under ``<checkpoint>/seen/<shared>=<v>``, and each batch
+    anti-joins only against the partitions of the values it contains: the cost
+    of a batch follows the scrape runs it touches, not the whole history.
+    Batch ``b`` replaces its own output (``output/batch=b``) and reads only keys
+    of earlier batches, so a replayed batch gives the same result (keys it
+    appended before failing are ignored, and repeated keys are harmless).
     """
     columns = raw.columns
     seen_root = f"{checkpoint}/seen"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        seen = _earlier_batches(spark, seen_root, batch_id)
+        values = [r[0] for r in batch.select(shared).distinct().limit(MAX_PARTS_PER_BATCH + 1).collect()]
+        if len(values) > MAX_PARTS_PER_BATCH:
+            raise ValueError(f"a batch holds more than {MAX_PARTS_PER_BATCH} values of {shared}")
+        seen = _seen_keys(spark, seen_root, shared, values, batch_id)
         fresh = first_loads(batch, seen).persist()
         try:
-            fresh.select("__h1", "__h2").write.mode("overwrite").parquet(_batch_path(seen_root, batch_id))
+            (fresh.select(shared, "__h1", "__h2", F.lit(batch_id).alias("batch"))
+             .repartition(shared).write.mode("append").partitionBy(shared).parquet(seen_root))
             fresh.select(*columns).write.mode("overwrite").parquet(_batch_path(output, batch_id))
         finally:
             fresh.unpersist()
@@ -118,6 +130,22 @@ def start_drop_repeated_loads(raw: DataFrame, output: str, checkpoint: str,
     return _trigger(writer, trigger).start()
 
 
+def _seen_keys(spark: SparkSession, root: str, shared: str, values: list, batch_id: int) -> DataFrame | None:
+    """Keys stored by earlier batches under the partitions of ``values`` only.
+
+    A glob over just those partition folders keeps file listing in proportion to
+    the partitions a batch touches.
+    """
+    if batch_id == 0 or not values:
+        return None
+    pattern = f"{root}/{shared}={{{','.join(str(v) for v in values)}}}"
+    try:
+        stored = spark.read.option("basePath", root).parquet(pattern)
+    except AnalysisException:
+        return None
+    return stored.where(F.col("batch") < F.lit(batch_id)).select("__h1", "__h2")
+
+
 def _earlier_batches(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
     """Rows written under ``root/batch=<n>`` for ``n < batch_id``, or ``None`` if there are none."""
     if batch_id == 0 or not _exists(spark, root):
