@@ -257,15 +257,20 @@ def pick_best(scores: Sequence[CandidateScore], metric: str) -> Candidate:
     return scores[best].candidate
 
 
-def select_model(df: DataFrame, formula: str, candidates: Sequence[Candidate], folds: int = 2,
-                 metric: str = "r2", seed: int = 24, key: str | None = None,
+def select_model(df: DataFrame, formula: str, candidates: Sequence[Candidate] | None = None,
+                 folds: int = 2, metric: str = "r2", seed: int = 24, key: str | None = None,
                  fold_col: str | None = None, refit: bool = True, parallelism: int = 8,
-                 persist: bool = True) -> Selection:
+                 persist: bool = True, grids: Mapping[str, Mapping[str, Sequence[float]]] | None = None,
+                 params: Mapping[str, Sequence[float]] | None = None) -> Selection:
     """Cross-validate all candidates on the same folds and refit the best on all of ``df``.
 
-    With ``persist`` the rows (with their folds) are cached for all fits and
-    released afterwards; pass ``persist=False`` when the caller caches them.
+    Candidates are given, or built by :func:`candidates_for` from ``params``
+    (one grid for every family) or ``grids`` (one per family), or the default
+    grid. With ``persist`` the rows (with their folds) are cached for all fits
+    and released afterwards; pass ``persist=False`` when the caller caches them.
     """
+    if candidates is None:
+        candidates = candidates_for(grids, params)
     if metric not in LARGER_IS_BETTER:
         raise ValueError(f"unknown metric {metric!r}")
     if fold_col is None:
@@ -295,11 +300,13 @@ def grid_search(df: DataFrame, formula: str, family: str, grid: Mapping[str, Seq
                         parallelism=parallelism)
 
 
-def leaderboard(spark: SparkSession, selection: Selection) -> DataFrame:
+def leaderboard(selection: Selection, spark: SparkSession | None = None) -> DataFrame:
     """``(rank, candidate_no, family, params, label, metric, score)``, best first.
 
-    Scores that agree to four decimals count as equal and keep grid order.
+    Scores that agree to four decimals count as equal and keep grid order. The
+    table is built in ``spark`` (the active session by default).
     """
+    spark = spark or SparkSession.getActiveSession()
     sign = -1.0 if selection.larger_is_better else 1.0
     entries = [(s.candidate, s.mean(selection.metric)) for s in selection.scores]
     ordered = sorted(entries, key=lambda e: (sign * round(e[1], 4), e[0].number))

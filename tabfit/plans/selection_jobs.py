@@ -138,7 +138,7 @@ def leaderboard_query(spark: SparkSession, tables_dir: str, output: str | None =
     """Every default-grid candidate ranked by cross-validated R², written as a table."""
     output = output or work_path(spark, "tables", "leaderboard")
     selection, _ = _default_selection(spark, tables_dir)
-    leaderboard(spark, selection).write.mode("overwrite").parquet(output)
+    leaderboard(selection, spark).write.mode("overwrite").parquet(output)
     return spark.read.parquet(output)
 
 
@@ -164,14 +164,14 @@ def candidate_test_scores(spark: SparkSession, tables_dir: str, parallelism: int
 
 @dataclass
 class PriceModelResult:
-    """Outcome of :func:`price_model`: the selection, its held-out scores and written tables."""
+    """Outcome of :func:`select_and_score`: the selection, its held-out scores and written tables."""
 
     selection: Selection
     summary: DataFrame
     tables: dict[str, str]
 
 
-def price_model(spark: SparkSession, rows: DataFrame, candidates: list[Candidate], key: str,
+def select_and_score(spark: SparkSession, rows: DataFrame, candidates: list[Candidate], key: str,
                 output_dir: str, formula: str = ALL_FEATURES, folds: int = FOLDS,
                 metric: str = "r2", limit: int | None = None, seed: int = SPLIT_SEED) -> PriceModelResult:
     """Split model rows by ``key``, select the best candidate by keyed cross-validation,
@@ -197,7 +197,7 @@ def price_model(spark: SparkSession, rows: DataFrame, candidates: list[Candidate
     predictions = predict(model, test, keep=[key])
     tables = {name: f"{output_dir}/{name}" for name in
               ("leaderboard", "coefficients", "predictions", "actual_vs_predicted", "model")}
-    leaderboard(spark, selection).write.mode("overwrite").parquet(tables["leaderboard"])
+    leaderboard(selection, spark).write.mode("overwrite").parquet(tables["leaderboard"])
     model_coefficients(model, test).write.mode("overwrite").parquet(tables["coefficients"])
     predictions.write.mode("overwrite").parquet(tables["predictions"])
     written = spark.read.parquet(tables["predictions"])
@@ -212,15 +212,17 @@ def price_model(spark: SparkSession, rows: DataFrame, candidates: list[Candidate
     return PriceModelResult(selection, summary, tables)
 
 
-def price_job(raw: DataFrame, params: dict | None = None, grids: dict | None = None, folds: int = FOLDS,
-              metric: str = "r2", limit: int | None = None, key: str = "id",
-              output_dir: str | None = None) -> PriceModelResult:
+def price_model(raw: DataFrame, params: dict | None = None, grids: dict | None = None, folds: int = FOLDS,
+                metric: str = "r2", limit: int | None = None, key: str = "id",
+                output_dir: str | None = None, candidates: list[Candidate] | None = None) -> PriceModelResult:
     """The whole price job on a raw listing table.
 
     Cleans the rows into the model table (written under ``output_dir`` and read
-    back), splits them by ``key``, selects among the candidates of
-    :func:`tabfit.operators.selection.candidates_for` (``params`` for every
-    family, or per-family ``grids``, or the default grid) by keyed
+    back, so the fits read compact typed columns instead of parsing raw text
+    again, and a lost executor recomputes from that table), splits them by
+    ``key``, selects among ``candidates`` (by default those of
+    :func:`tabfit.operators.selection.candidates_for`: ``params`` for every
+    family, per-family ``grids``, or the default grid) by keyed
     cross-validation on ``metric``, refits the best, scores the held-out rows
     and writes the reports.
     """
@@ -229,24 +231,15 @@ def price_job(raw: DataFrame, params: dict | None = None, grids: dict | None = N
     model_table = f"{output_dir}/model_table"
     prepare_listings(raw, key=key).write.mode("overwrite").parquet(model_table)
     rows = spark.read.parquet(model_table)
-    return price_model(spark, rows, candidates_for(grids, params), key, output_dir,
-                       folds=folds, metric=metric, limit=limit)
+    chosen = candidates if candidates is not None else candidates_for(grids, params)
+    return select_and_score(spark, rows, chosen, key, output_dir, folds=folds, metric=metric, limit=limit)
 
 
 def price_model_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The whole price job from raw scraped rows, with the default grid; one summary row.
-
-    The model table is written first and read back, so the fits read compact
-    typed columns instead of parsing raw text again, and a lost executor
-    recomputes from that table rather than from the raw rows.
-    """
-    output_dir = output_dir or work_path(spark, "price_model", unique=True)
-    model_table = f"{output_dir}/model_table"
-    prepare_listings(read_table(spark, tables_dir, "listing_scrapes"), key="id") \
-        .write.mode("overwrite").parquet(model_table)
-    rows = spark.read.parquet(model_table)
+    """The whole price job from raw scraped rows with the stored default grid; one summary row."""
+    raw = read_table(spark, tables_dir, "listing_scrapes")
     candidates = grid_candidates(spark, tables_dir, DEFAULT_GRID_ID)
-    return price_model(spark, rows, candidates, "id", output_dir).summary
+    return price_model(raw, key="id", output_dir=output_dir, candidates=candidates).summary
 
 
 def price_model_with_grid(spark: SparkSession, tables_dir: str, grid_id: int = 2,
@@ -255,7 +248,7 @@ def price_model_with_grid(spark: SparkSession, tables_dir: str, grid_id: int = 2
     output_dir = output_dir or work_path(spark, "price_model", unique=True)
     rows = feature_model_rows(features_table(spark, tables_dir))
     candidates = grid_candidates(spark, tables_dir, grid_id)
-    result = price_model(spark, rows, candidates, KEY, output_dir)
+    result = select_and_score(spark, rows, candidates, KEY, output_dir)
     board = spark.read.parquet(result.tables["leaderboard"])
     return board.select("candidate_no", "rank", "family", "params", F.col("score").alias("cv_r2"),
                         (F.col("rank") == 1).alias("is_winner"))
@@ -267,7 +260,7 @@ def price_model_limited_run(spark: SparkSession, tables_dir: str, n: int | None
     output_dir = output_dir or work_path(spark, "price_model", unique=True)
     rows = feature_model_rows(features_table(spark, tables_dir))
     candidates = grid_candidates(spark, tables_dir, DEFAULT_GRID_ID)
-    return price_model(spark, rows, candidates, KEY, output_dir, limit=n).summary
+    return select_and_score(spark, rows, candidates, KEY, output_dir, limit=n).summary
 
 
 # --- selection per group ---------------------------------------------------------------------------

@@ -16,7 +16,7 @@ from tabfit.plans.preset import FEATURES
 def test_price_job_prefers_least_squares_over_a_stump(spark, sf001, scratch):
     rows = feature_model_rows(features_table(spark, sf001))
     candidates = grid_from_dict({"LinearRegression": {}, "DecisionTreeRegressor": {"maxDepth": [1.0]}})
-    result = selection_jobs.price_model(spark, rows, candidates, "feature_id", scratch)
+    result = selection_jobs.select_and_score(spark, rows, candidates, "feature_id", scratch)
     summary = result.summary.first()
     assert summary.family == "LinearRegression"
     train, test = (d.toPandas() for d in train_test(rows))
@@ -82,7 +82,7 @@ def test_latest_model_table_drops_ambiguous_listings(spark, odd):
 
 def test_price_job_from_raw_rows(spark, odd, scratch):
     raw = spark.read.parquet(f"{odd}/listing_scrapes.parquet")
-    result = selection_jobs.price_job(raw, params={"maxDepth": [1.0]}, output_dir=scratch)
+    result = selection_jobs.price_model(raw, params={"maxDepth": [1.0]}, output_dir=scratch)
     row = result.summary.first()
     board = spark.read.parquet(result.tables["leaderboard"]).orderBy("rank").collect()
     assert len(board) == 3

@@ -186,7 +186,7 @@ def test_selection_picks_the_right_family(spark, metric):
     assert step.best.family == "DecisionTreeRegressor"
     line = select_model(_step_rows(spark, True), "price ~ accommodates + bedrooms", cands, 2, metric, key="k")
     assert line.best.family == "LinearRegression"
-    board = leaderboard(spark, line).orderBy("rank").collect()
+    board = leaderboard(line).orderBy("rank").collect()
     assert board[0].family == "LinearRegression" and board[0].rank == 1
 
 
