@@ -267,7 +267,7 @@ def price_model_limited_run(spark: SparkSession, tables_dir: str, n: int | None
 
 def select_by_group(spark: SparkSession, rows: DataFrame, group: str, candidates: list[Candidate],
                     key: str = KEY, formula: str = TWO_FEATURES, min_fold_rows: int = 10,
-                    parallelism: int = 4, work_dir: str | None = None) -> DataFrame:
+                    parallelism: int = 8, work_dir: str | None = None) -> DataFrame:
     """Run the model selection separately for each value of ``group``.
 
     The train rows (with their folds) and test rows are written once,
