@@ -11,6 +11,7 @@ batch.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from typing import Any
 
@@ -138,14 +139,21 @@ def _seen_keys(spark: SparkSession, root: str, shared: str, values: list, batch_
     """
     if batch_id == 0 or not values:
         return None
-    pattern = f"{root}/{shared}={{{','.join(str(v) for v in values)}}}"
+    texts = [str(v) for v in values]
     try:
-        stored = spark.read.option("basePath", root).parquet(pattern)
+        if all(_PLAIN.match(t) for t in texts):
+            stored = spark.read.option("basePath", root).parquet(f"{root}/{shared}={{{','.join(texts)}}}")
+        else:
+            stored = spark.read.parquet(root).where(F.col(shared).isin(values))
     except AnalysisException:
         return None
     return stored.where(F.col("batch") < F.lit(batch_id)).select("__h1", "__h2")
 
 
+# Partition values that can go into a path glob as they are.
+_PLAIN = re.compile(r"^[A-Za-z0-9_.+-]+$")
+
+
 def _earlier_batches(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
     """Rows written under ``root/batch=<n>`` for ``n < batch_id``, or ``None`` if there are none."""
     if batch_id == 0 or not _exists(spark, root):
