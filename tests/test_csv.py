@@ -8,6 +8,7 @@ import io
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tabfit.plans.exports import land_csv_files
@@ -71,3 +72,13 @@ def test_each_blob_is_one_file(spark, scratch):
     for d in parts:
         assert len([f for f in os.listdir(f"{scratch}/out/{d}") if f.startswith("part-")]) == 1
     assert spark.read.text(scratch + "/out").where(F.col("value") == "h").count() == 5
+
+
+@pytest.mark.parametrize("header", ["id,Host Name,host-name\n", "id,%,price\n"])
+def test_landing_rejects_clashing_or_empty_names(spark, scratch, header):
+    from tabfit.operators.cleaning import ColumnNameError
+
+    # Made-up export: a header whose clean names clash or are empty.
+    files = spark.createDataFrame([(1, "a.csv", header + "1,x,y\n")], "file_id long, file_name string, content string")
+    with pytest.raises(ColumnNameError):
+        land_csv_files(spark, files, scratch + "/landed")
