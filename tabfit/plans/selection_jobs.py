@@ -71,6 +71,70 @@ def expand_grid_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+# Every stored grid expanded into candidates, in DuckDB SQL. Positions follow the order rows are
+# stored in; a row without a family applies to every family of its grid.
+_KNOWN_PARAMS = " UNION ALL ".join(
+    f"SELECT '{fam}' AS family, '{name}' AS param_name, {i} AS fam_order"
+    for i, (fam, names) in enumerate([
+        ("LinearRegression", ["regParam", "elasticNetParam"]),
+        ("GeneralizedLinearRegression", ["regParam"]),
+        ("DecisionTreeRegressor", ["maxDepth", "maxBins", "minInstancesPerNode", "minInfoGain"]),
+    ]) for name in names)
+
+EXPAND_GRID_SQL = f"""
+WITH g AS (SELECT *, row_number() OVER () AS pos FROM model_grids),
+known AS ({_KNOWN_PARAMS}),
+named AS (SELECT grid_id, family, min(pos) AS first FROM g WHERE family IS NOT NULL GROUP BY ALL),
+fams AS (
+  SELECT grid_id, family, first AS fpos FROM named
+  UNION ALL
+  SELECT DISTINCT g.grid_id, k.family, k.fam_order AS fpos FROM g, (SELECT DISTINCT family, fam_order FROM known) k
+  WHERE g.grid_id NOT IN (SELECT grid_id FROM named)
+),
+vals AS (
+  SELECT f.grid_id, f.family, f.fpos, g.param_name, g.param_value, min(g.pos) AS vpos
+  FROM fams f JOIN g ON g.grid_id = f.grid_id AND (g.family = f.family OR g.family IS NULL)
+  JOIN known k ON k.family = f.family AND k.param_name = g.param_name
+  GROUP BY ALL
+),
+names AS (
+  SELECT grid_id, family, param_name, min(vpos) AS npos, count(*) AS n FROM vals GROUP BY ALL
+),
+names2 AS (
+  SELECT *, row_number() OVER (PARTITION BY grid_id, family ORDER BY npos) AS j,
+         CAST(coalesce(product(n) OVER (PARTITION BY grid_id, family ORDER BY npos
+                                        ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 1) AS BIGINT) AS stride
+  FROM names
+),
+sizes AS (
+  SELECT f.grid_id, f.family, f.fpos, coalesce(max(t.total), 1)::BIGINT AS total
+  FROM fams f LEFT JOIN (SELECT grid_id, family, CAST(product(n) AS BIGINT) AS total FROM names GROUP BY ALL) t
+    ON t.grid_id = f.grid_id AND t.family = f.family
+  GROUP BY ALL
+),
+cands AS (
+  SELECT s.grid_id, s.family, s.fpos, i.k AS idx
+  FROM sizes s, LATERAL (SELECT unnest(range(s.total)) AS k) i
+),
+vals2 AS (SELECT *, row_number() OVER (PARTITION BY grid_id, family, param_name ORDER BY vpos) - 1 AS vi FROM vals),
+picked AS (
+  SELECT c.grid_id, c.family, c.fpos, c.idx, n.param_name, v.param_value
+  FROM cands c JOIN names2 n ON n.grid_id = c.grid_id AND n.family = c.family
+  JOIN vals2 v ON v.grid_id = c.grid_id AND v.family = c.family AND v.param_name = n.param_name
+   AND v.vi = (c.idx // n.stride) % n.n
+),
+texts AS (
+  SELECT c.grid_id, c.family, c.fpos, c.idx,
+         coalesce(string_agg(p.param_name || '=' || CAST(p.param_value AS VARCHAR), ', ' ORDER BY p.param_name), '') AS params
+  FROM cands c LEFT JOIN picked p ON p.grid_id = c.grid_id AND p.family = c.family AND p.idx = c.idx
+  GROUP BY ALL
+)
+SELECT grid_id, CAST(row_number() OVER (PARTITION BY grid_id ORDER BY fpos, idx) AS INTEGER) AS candidate_no,
+       family, params
+FROM texts
+"""
+
+
 # --- cross-validation reports on the feature table ----------------------------------------------
 
 def _train_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
