@@ -151,14 +151,15 @@ UNION ALL SELECT 'accommodates', w1 FROM v
 UNION ALL SELECT 'bedrooms', w2 FROM v
 """
 
-def elastic_net_two_sql(source: str, lam: float, alpha: float) -> str:
-    """Exact two-feature elastic-net fit of price on accommodates and bedrooms, as DuckDB SQL.
+def elastic_net_two_sql(source: str, lam: float | str, alpha: float | str, keys: str = "") -> str:
+    """Exact two-feature elastic-net fits of price on accommodates and bedrooms, as DuckDB SQL.
 
     On standardized features the objective is ``v'(R + kI)v / 2 - c'v + t(|v1| + |v2|)``
     with ``k = lam (1 - alpha) / sd(price)`` and ``t = lam alpha``; being strictly convex,
     its minimum is the one of seven sign patterns (both zero, one zero, or one of four
-    sign pairs) that meets the optimality conditions. Returns one row with
-    ``intercept, w1, w2`` in the original units.
+    sign pairs) that meets the optimality conditions. ``lam`` and ``alpha`` are numbers
+    or column names of ``source``; with ``keys`` (a comma-separated column list) one fit
+    is made per group. Returns ``keys, intercept, w1, w2`` in the original units.
     """
     pick = {
         "v1": ["0", "a1", "0", "pp1", "pn1", "np1", "nn1"],
@@ -169,8 +170,10 @@ def elastic_net_two_sql(source: str, lam: float, alpha: float) -> str:
              "np1 < 0 AND np2 > 0", "nn1 < 0 AND nn2 < 0"]
     cases = {v: "CASE " + " ".join(f"WHEN {c} THEN {e}" for c, e in zip(conds, exprs)) + " END"
              for v, exprs in pick.items()}
+    key_select = f"{keys}, " if keys else ""
+    group_by = f"GROUP BY {keys}" if keys else ""
     return f"""
-SELECT my - (v1 / sa) * ma - (v2 / sb) * mb AS intercept, v1 / sa AS w1, v2 / sb AS w2 FROM (
+SELECT {key_select}my - (v1 / sa) * ma - (v2 / sb) * mb AS intercept, v1 / sa AS w1, v2 / sb AS w2 FROM (
   SELECT *, {cases['v1']} AS v1, {cases['v2']} AS v2 FROM (
     SELECT *, sign(c1) * (abs(c1) - t) / d AS a1, sign(c2) * (abs(c2) - t) / d AS b2,
            (d * (c1 - t) - rho * (c2 - t)) / det AS pp1, (d * (c2 - t) - rho * (c1 - t)) / det AS pp2,
@@ -178,13 +181,14 @@ SELECT my - (v1 / sa) * ma - (v2 / sb) * mb AS intercept, v1 / sa AS w1, v2 / sb
            (d * (c1 + t) - rho * (c2 - t)) / det AS np1, (d * (c2 - t) - rho * (c1 + t)) / det AS np2,
            (d * (c1 + t) - rho * (c2 + t)) / det AS nn1, (d * (c2 + t) - rho * (c1 + t)) / det AS nn2
     FROM (
-      SELECT *, 1 + {lam} * (1 - {alpha}) / sy AS d, {lam} * {alpha} AS t,
-             (1 + {lam} * (1 - {alpha}) / sy) * (1 + {lam} * (1 - {alpha}) / sy) - rho * rho AS det
-      FROM (SELECT avg(price) AS my, avg(accommodates) AS ma, avg(bedrooms) AS mb,
+      SELECT *, 1 + lam_ * (1 - alpha_) / sy AS d, lam_ * alpha_ AS t,
+             (1 + lam_ * (1 - alpha_) / sy) * (1 + lam_ * (1 - alpha_) / sy) - rho * rho AS det
+      FROM (SELECT {key_select}max({lam}) AS lam_, max({alpha}) AS alpha_,
+                   avg(price) AS my, avg(accommodates) AS ma, avg(bedrooms) AS mb,
                    stddev_pop(accommodates) AS sa, stddev_pop(bedrooms) AS sb, stddev_pop(price) AS sy,
                    corr(accommodates, bedrooms) AS rho,
                    covar_pop(accommodates, price) / stddev_pop(accommodates) AS c1,
-                   covar_pop(bedrooms, price) / stddev_pop(bedrooms) AS c2 FROM {source}))))
+                   covar_pop(bedrooms, price) / stddev_pop(bedrooms) AS c2 FROM {source} {group_by}))))
 """
 
 

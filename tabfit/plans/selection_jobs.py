@@ -31,9 +31,9 @@ from tabfit.operators.selection import (
     leaderboard,
     select_model,
 )
-from tabfit.plans.features import feature_model_rows, features_table, train_test
+from tabfit.plans.features import FOLD_V_SQL, MODEL_ROWS_SQL, SPLIT_U_SQL, feature_model_rows, features_table, train_test
 from tabfit.plans.listings import prepare_listings
-from tabfit.plans.modeling import ALL_FEATURES, TWO_FEATURES, save_model
+from tabfit.plans.modeling import ALL_FEATURES, TWO_FEATURES, elastic_net_two_sql, save_model
 from tabfit.plans.preset import FOLDS, SPLIT_SEED
 from tabfit.sources.tables import read_table
 from tabfit.sources.workspace import work_path
@@ -81,8 +81,8 @@ _KNOWN_PARAMS = " UNION ALL ".join(
         ("DecisionTreeRegressor", ["maxDepth", "maxBins", "minInstancesPerNode", "minInfoGain"]),
     ]) for name in names)
 
-EXPAND_GRID_SQL = f"""
-WITH g AS (SELECT *, row_number() OVER () AS pos FROM model_grids),
+_EXPAND_GRID_CTES = f"""
+g AS (SELECT *, row_number() OVER () AS pos FROM model_grids),
 known AS ({_KNOWN_PARAMS}),
 named AS (SELECT grid_id, family, min(pos) AS first FROM g WHERE family IS NOT NULL GROUP BY ALL),
 fams AS (
@@ -128,10 +128,51 @@ texts AS (
          coalesce(string_agg(p.param_name || '=' || CAST(p.param_value AS VARCHAR), ', ' ORDER BY p.param_name), '') AS params
   FROM cands c LEFT JOIN picked p ON p.grid_id = c.grid_id AND p.family = c.family AND p.idx = c.idx
   GROUP BY ALL
-)
-SELECT grid_id, CAST(row_number() OVER (PARTITION BY grid_id ORDER BY fpos, idx) AS INTEGER) AS candidate_no,
-       family, params
-FROM texts
+),
+numbered AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY grid_id ORDER BY fpos, idx) AS INTEGER) AS candidate_no FROM texts
+)"""
+
+EXPAND_GRID_SQL = f"""
+WITH {_EXPAND_GRID_CTES}
+SELECT grid_id, candidate_no, family, params FROM numbered
+"""
+
+# Cross-validation of grid 2's linear candidates on the two-feature formula: each candidate is
+# fitted exactly (elastic net) on one fold's complement and scored by R² on the fold.
+_LINEAR_CV_CTES = f"""{_EXPAND_GRID_CTES},
+lin AS (
+  SELECT n.candidate_no, n.params,
+         coalesce(max(CASE WHEN p.param_name = 'regParam' THEN p.param_value END), 0) AS lam,
+         coalesce(max(CASE WHEN p.param_name = 'elasticNetParam' THEN p.param_value END), 0) AS alpha
+  FROM numbered n LEFT JOIN picked p ON p.grid_id = n.grid_id AND p.family = n.family AND p.idx = n.idx
+  WHERE n.grid_id = 2 AND n.family = 'LinearRegression' GROUP BY ALL
+),
+m AS ({MODEL_ROWS_SQL}),
+tr AS (SELECT *, CAST(floor(2 * {FOLD_V_SQL}) AS INTEGER) AS fold FROM m WHERE {SPLIT_U_SQL} < 0.7),
+fitrows AS (SELECT l.candidate_no, k.fold AS k, l.lam, l.alpha, t.price, t.accommodates, t.bedrooms
+            FROM lin l, (SELECT DISTINCT fold FROM tr) k, tr t WHERE t.fold <> k.fold),
+fits AS ({elastic_net_two_sql('fitrows', 'lam', 'alpha', 'candidate_no, k')}),
+scored AS (
+  SELECT f.candidate_no, f.k, t.price AS label,
+         f.intercept + f.w1 * t.accommodates + f.w2 * t.bedrooms AS prediction
+  FROM fits f JOIN tr t ON t.fold = f.k
+),
+per_fold AS (
+  SELECT candidate_no, k AS fold, count(*)::BIGINT AS rows,
+         1 - avg(power(label - prediction, 2)) / var_pop(label) AS r2
+  FROM scored GROUP BY ALL
+)"""
+
+FOLD_METRICS_SQL = f"""
+WITH {_LINEAR_CV_CTES}
+SELECT candidate_no, CAST(fold AS INTEGER) AS fold, rows, r2 FROM per_fold
+"""
+
+GRID_SEARCH_SQL = f"""
+WITH {_LINEAR_CV_CTES}
+SELECT p.candidate_no, 'LinearRegression' AS family, l.params, avg(p.r2) AS cv_r2
+FROM per_fold p JOIN lin l USING (candidate_no) GROUP BY ALL
 """
 
 
