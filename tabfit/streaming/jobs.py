@@ -271,35 +271,50 @@ def start_latest_state(raw: DataFrame, state_root: str, checkpoint: str,
                        trigger: Mapping[str, Any] | None = None) -> StreamingQuery:
     """Merge each batch into the current-state listing table (one row per id).
 
-    Version ``batch=b`` of the table is the merge of version ``b - 1`` with
-    batch ``b``; a replayed batch rebuilds the same version.
+    Batch ``b`` merges the state left by batch ``b - 1`` with its rows and writes
+    the result to slot ``b % 2``, then records ``b`` in that slot's one-row
+    marker. Two slots suffice because a batch needs only the previous version:
+    storage stays at twice the state whatever the number of batches, and a
+    batch replayed after a failure rebuilds its slot from the other one.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = _latest_version(spark, state_root, before=batch_id)
-        merged = merge_latest(previous, batch)
-        merged.write.mode("overwrite").parquet(_batch_path(state_root, batch_id))
+        previous = _slot_state(spark, state_root, batch_id - 1) if batch_id > 0 else None
+        slot = batch_id % 2
+        merge_latest(previous, batch).write.mode("overwrite").parquet(f"{state_root}/slot={slot}")
+        spark.createDataFrame([(batch_id,)], "version bigint").write.mode("overwrite") \
+            .parquet(f"{state_root}/marker/slot={slot}")
 
     writer = raw.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
 
-def _latest_version(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    if not _exists(spark, root):
-        return None
-    versions = spark.read.parquet(root)
-    if before is not None:
-        versions = versions.where(F.col("batch") < before)
-    top = versions.agg(F.max("batch")).first()[0]
-    if top is None:
-        return None
-    return spark.read.parquet(_batch_path(root, top))
+def _slot_versions(spark: SparkSession, root: str) -> dict[int, int]:
+    """Version recorded in each slot's marker (missing slots are left out)."""
+    versions = {}
+    for slot in (0, 1):
+        try:
+            row = spark.read.parquet(f"{root}/marker/slot={slot}").first()
+        except AnalysisException:
+            continue
+        if row is not None:
+            versions[slot] = row.version
+    return versions
+
+
+def _slot_state(spark: SparkSession, root: str, version: int) -> DataFrame | None:
+    """The state written by batch ``version``, or ``None`` if no batch has written one."""
+    slot = version % 2
+    if _slot_versions(spark, root).get(slot) != version:
+        raise ValueError(f"state version {version} is missing under {root}")
+    return spark.read.parquet(f"{root}/slot={slot}")
 
 
 def current_state(spark: SparkSession, state_root: str) -> DataFrame:
     """The newest version of the current-state table written by :func:`start_latest_state`."""
-    state = _latest_version(spark, state_root)
-    if state is None:
+    versions = _slot_versions(spark, state_root)
+    if not versions:
         raise ValueError(f"no state table under {state_root}")
-    return state
+    slot = max(versions, key=versions.get)
+    return spark.read.parquet(f"{state_root}/slot={slot}")
