@@ -1,9 +1,11 @@
 """The shared folder that jobs write intermediate and result tables to.
 
 Jobs write under the cluster's checkpoint folder (``spark.checkpoint.dir``),
-which every executor can reach. When that setting is missing on a local master
-(tests, laptops) one is created; on a cluster a missing setting is an error,
-because a machine-local folder would not survive a lost executor.
+which every executor can reach; Spark gives each application its own subfolder
+there, so concurrent applications do not share output paths. When that setting
+is missing on a local master (tests, laptops) one is created; on a cluster a
+missing setting is an error, because a machine-local folder would not survive a
+lost executor.
 """
 
 from __future__ import annotations
@@ -23,10 +25,10 @@ def shared_dir(spark: SparkSession) -> str:
         if configured:
             return configured.rstrip("/")
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder on shared storage")
-    current = sc.getCheckpointDir() or configured
+    if not sc.getCheckpointDir() and configured:
+        sc.setCheckpointDir(configured)
+    current = sc.getCheckpointDir()
     if current:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(current)
         return current.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(
