@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tabfit.plans.exports import land_csv_files
 from tabfit.sources.csv import read_text_csv, write_text_files
 
+# A small CSV export made up for the test: quoted line break, doubled quotes, empty cells, a
+# trailing backslash.
 SAMPLE = 'id,"a b",c\n1,"x\ny ""q"", z",\n2,"",N/A\n3,"end\\",7\n'
 EXPECTED = {("1", 'x\ny "q", z', None), ("2", None, "N/A"), ("3", "end\\", "7")}
 

@@ -169,6 +169,7 @@ def test_tree_has_no_coefficients(spark, caplog):
 
 
 def _step_rows(spark, linear: bool):
+    # Listings made up for the test: price is a line in capacity and bedrooms, or a step.
     rng = np.random.default_rng(3)
     rows = []
     for k in range(600):

@@ -16,6 +16,7 @@ from tabfit.operators.profiling import (
     table_shape,
 )
 
+# Rows made up for the test, one per kind of missing value.
 SCHEMA = "s string, x double, n bigint"
 ROWS = [("a", 1.0, 1), ("", math.nan, 2), (None, None, None), ("NaN", 0.0, 0), (" ", math.nan, 3)]
 
