@@ -246,14 +246,19 @@ def _run_all(fn, tasks, parallelism):
         return list(pool.map(fn, tasks))
 
 
-def pick_best(scores: Sequence[CandidateScore], metric: str) -> Candidate:
-    """Best mean score, the first candidate on exact ties. A NaN score is an error."""
+def pick_best(scores: Sequence[CandidateScore], metric: str, nan_policy: str = "raise") -> Candidate:
+    """Best mean score, the first candidate on exact ties.
+
+    An undefined (NaN) score is an error with ``nan_policy="raise"``; with
+    ``"skip"`` such candidates are passed over (an error only if all are).
+    """
     values = [s.mean(metric) for s in scores]
     bad = [s.candidate.label for s, v in zip(scores, values) if math.isnan(v)]
-    if bad:
+    if bad and (nan_policy == "raise" or len(bad) == len(values)):
         raise ValueError(f"cross-validated {metric} is undefined for {bad}")
     sign = 1.0 if LARGER_IS_BETTER[metric] else -1.0
-    best = max(range(len(values)), key=lambda i: (sign * values[i], -i))
+    usable = [i for i, v in enumerate(values) if not math.isnan(v)]
+    best = max(usable, key=lambda i: (sign * values[i], -i))
     return scores[best].candidate
 
 
@@ -261,7 +266,7 @@ def select_model(df: DataFrame, formula: str, candidates: Sequence[Candidate] |
                  folds: int = 2, metric: str = "r2", seed: int = 24, key: str | None = None,
                  fold_col: str | None = None, refit: bool = True, parallelism: int = 8,
                  persist: bool = True, grids: Mapping[str, Mapping[str, Sequence[float]]] | None = None,
-                 params: Mapping[str, Sequence[float]] | None = None) -> Selection:
+                 params: Mapping[str, Sequence[float]] | None = None, nan_policy: str = "raise") -> Selection:
     """Cross-validate all candidates on the same folds and refit the best on all of ``df``.
 
     Candidates are given, or built by :func:`candidates_for` from ``params``
@@ -282,7 +287,7 @@ def select_model(df: DataFrame, formula: str, candidates: Sequence[Candidate] |
     try:
         scores = cross_validate(data, formula, candidates, folds, seed, fold_col=fold_col,
                                 parallelism=parallelism, persist=False)
-        best = pick_best(scores, metric)
+        best = pick_best(scores, metric, nan_policy)
         model = fit_model(data, formula, best.family, best.param_map(), seed) if refit else None
     finally:
         if persist:

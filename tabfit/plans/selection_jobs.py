@@ -401,7 +401,12 @@ def select_by_group(spark: SparkSession, rows: DataFrame, group: str, candidates
 
     def run(value):
         mine = stored_train.where(F.col(group) == value)
-        sel = select_model(mine, formula, candidates, FOLDS, "r2", SPLIT_SEED, fold_col="__fold", parallelism=4)
+        try:
+            sel = select_model(mine, formula, candidates, FOLDS, "r2", SPLIT_SEED, fold_col="__fold",
+                               parallelism=4, nan_policy="skip")
+        except ValueError:
+            log.warning("no candidate has a defined cross-validated R² for %s = %s", group, value)
+            return (value, None, None, None, None, None)
         m = regression_metrics(predict(sel.model, stored_test.where(F.col(group) == value))).first()
         r2 = m["r2"] if m["rows"] >= 2 else None
         return (value, sel.best.family, sel.best.params_text, sel.best_score, r2, m["rows"])

@@ -293,3 +293,13 @@ def test_metrics_agree_with_spark_evaluator(spark, sf001):
     for metric in ("r2", "rmse", "mse", "mae", "var"):
         theirs = RegressionEvaluator(metricName=metric, labelCol="label", predictionCol="prediction").evaluate(preds)
         assert ours[metric] == pytest.approx(theirs, rel=1e-9)
+
+
+def test_undefined_scores_can_be_skipped():
+    from tabfit.operators.selection import CandidateScore, pick_best
+
+    scores = [CandidateScore(Candidate(1, "LinearRegression"), [{"r2": None, "fold": 0}]),
+              CandidateScore(Candidate(2, "DecisionTreeRegressor"), [{"r2": 0.3, "fold": 0}])]
+    assert pick_best(scores, "r2", nan_policy="skip").number == 2
+    with pytest.raises(ValueError):
+        pick_best(scores[:1], "r2", nan_policy="skip")
