@@ -201,6 +201,38 @@ UNION ALL SELECT 'bedrooms', w2 FROM f
 """
 
 
+# Poisson log-link fit of price on accommodates and bedrooms by Newton's method in a recursive
+# query: each step adds H^-1 g, with gradient g = X'(y - mu) and Hessian H = X' diag(mu) X, solved
+# by Cramer's rule; 60 steps from (log mean price, 0, 0).
+def _poisson_newton_sql(source: str, steps: int = 60) -> str:
+    h = {"h00": "mu", "h01": "mu * a", "h02": "mu * b", "h11": "mu * a * a", "h12": "mu * a * b",
+         "h22": "mu * b * b", "g0": "(y - mu)", "g1": "(y - mu) * a", "g2": "(y - mu) * b"}
+    sums = ", ".join(f"sum({e}) AS {k}" for k, e in h.items())
+    det = "(h00 * (h11 * h22 - h12 * h12) - h01 * (h01 * h22 - h12 * h02) + h02 * (h01 * h12 - h11 * h02))"
+    s0 = "(g0 * (h11 * h22 - h12 * h12) - h01 * (g1 * h22 - h12 * g2) + h02 * (g1 * h12 - h11 * g2))"
+    s1 = "(h00 * (g1 * h22 - h12 * g2) - g0 * (h01 * h22 - h12 * h02) + h02 * (h01 * g2 - g1 * h02))"
+    s2 = "(h00 * (h11 * g2 - g1 * h12) - h01 * (h01 * g2 - g1 * h02) + g0 * (h01 * h12 - h11 * h02))"
+    return f"""
+WITH RECURSIVE pts AS (SELECT price AS y, accommodates AS a, bedrooms AS b FROM {source}),
+it(n, b0, b1, b2) AS (
+  SELECT 0, CAST(ln(avg(y)) AS DOUBLE), CAST(0 AS DOUBLE), CAST(0 AS DOUBLE) FROM pts
+  UNION ALL
+  SELECT n + 1, b0 + {s0} / {det}, b1 + {s1} / {det}, b2 + {s2} / {det}
+  FROM (SELECT it.n, it.b0, it.b1, it.b2, {sums}
+        FROM it, (SELECT y, a, b FROM pts) q, LATERAL (SELECT exp(it.b0 + it.b1 * q.a + it.b2 * q.b) AS mu) m
+        WHERE it.n < {steps} GROUP BY it.n, it.b0, it.b1, it.b2)
+)
+SELECT b0, b1, b2 FROM it WHERE n = {steps}"""
+
+
+GLM_FAMILY_FIT_SQL = f"""
+WITH {_TRAIN_CTE}
+SELECT 'intercept' AS term, b0 AS coefficient FROM ({_poisson_newton_sql('tr')})
+UNION ALL SELECT 'accommodates', b1 FROM ({_poisson_newton_sql('tr')})
+UNION ALL SELECT 'bedrooms', b2 FROM ({_poisson_newton_sql('tr')})
+"""
+
+
 # Depth-one tree on accommodates: the cut between consecutive distinct values that maximises
 # sumL^2/nL + sumR^2/nR (lowest threshold on ties); one leaf when no cut beats sum^2/n.
 FIT_TREE_SQL = f"""
