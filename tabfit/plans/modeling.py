@@ -233,6 +233,72 @@ UNION ALL SELECT 'bedrooms', b2 FROM ({_poisson_newton_sql('tr')})
 """
 
 
+def normal_equations_sql(source: str, features: list[str], ridge: float | None = None) -> str:
+    """Least-squares (or standardized ridge) fit of price on ``features`` as DuckDB SQL.
+
+    Without ``ridge`` the slopes solve ``Cov(X) w = Cov(X, price)``; with it they
+    solve ``(R + ridge / sd(price) I) v = c`` on standardized features (``R`` the
+    correlation matrix, ``c_j = cov(x_j, price) / sd(x_j)``, ``w_j = v_j / sd(x_j)``).
+    The system is solved by Gauss-Jordan elimination over a list-of-lists matrix in a
+    recursive query. Returns one row: ``intercept`` and the slope list ``w``.
+    """
+    n = len(features)
+    idx = range(n)
+    aggs = [f"avg(price) AS my", f"stddev_pop(price) AS sy"]
+    aggs += [f"avg({f}) AS m{i}" for i, f in enumerate(features)]
+    aggs += [f"stddev_pop({f}) AS s{i}" for i, f in enumerate(features)]
+    aggs += [f"covar_pop({features[i]}, {features[j]}) AS c{i}_{j}" for i in idx for j in idx if i <= j]
+    aggs += [f"covar_pop({f}, price) AS cy{i}" for i, f in enumerate(features)]
+
+    def cov(i, j):
+        return f"c{min(i, j)}_{max(i, j)}"
+
+    if ridge is None:
+        rows = [[cov(i, j) for j in idx] + [f"cy{i}"] for i in idx]
+        slope = [f"m[{i + 1}][{n + 1}]" for i in idx]
+    else:
+        rows = [[f"{cov(i, j)} / (s{i} * s{j})" + (f" + {ridge} / sy" if i == j else "") for j in idx]
+                + [f"cy{i} / s{i}"] for i in idx]
+        slope = [f"m[{i + 1}][{n + 1}] / s{i}" for i in idx]
+    matrix = "[" + ", ".join("[" + ", ".join(f"CAST({e} AS DOUBLE)" for e in r) + "]" for r in rows) + "]"
+    step = (f"list_transform(range(1, {n + 1}), lambda i: list_transform(range(1, {n + 2}), lambda j: "
+            "CASE WHEN i = k THEN m[k][j] / m[k][k] ELSE m[i][j] - m[i][k] * m[k][j] / m[k][k] END))")
+    means = ", ".join(f"m{i}" for i in idx)
+    return f"""
+WITH RECURSIVE mom AS (SELECT {', '.join(aggs)} FROM {source}),
+it(k, m, my, {means}, {', '.join(f's{i}' for i in idx)}) AS (
+  SELECT 1, {matrix}, my, {means}, {', '.join(f's{i}' for i in idx)} FROM mom
+  UNION ALL
+  SELECT k + 1, {step}, my, {means}, {', '.join(f's{i}' for i in idx)} FROM it WHERE k <= {n}
+)
+SELECT my - ({' + '.join(f'({slope[i]}) * m{i}' for i in idx)}) AS intercept,
+       [{', '.join(slope)}] AS w
+FROM it WHERE k = {n + 1}"""
+
+
+_SPLIT_CTE = f"""m AS ({MODEL_ROWS_SQL}),
+s AS (SELECT *, CASE WHEN {SPLIT_U_SQL} < 0.7 THEN 'train' ELSE 'test' END AS split FROM m),
+tr AS (SELECT * FROM s WHERE split = 'train')"""
+
+# Fifteen-feature least squares on the train rows, scored on train and test rows.
+TRAIN_TEST_GAP_SQL = f"""
+WITH {_SPLIT_CTE}, fit AS ({normal_equations_sql('tr', FEATURES)}),
+p AS (SELECT s.split, s.price AS label,
+             fit.intercept + {' + '.join(f'fit.w[{i + 1}] * s.{f}' for i, f in enumerate(FEATURES))} AS prediction
+      FROM s, fit)
+SELECT split, count(*)::BIGINT AS rows, 1 - avg(power(label - prediction, 2)) / var_pop(label) AS r2,
+       sqrt(avg(power(label - prediction, 2))) AS rmse
+FROM p GROUP BY split
+"""
+
+# Fifteen-feature Gaussian ridge (regParam 0.5) on the train rows: intercept and one row per feature.
+MODEL_COEFFICIENTS_SQL = f"""
+WITH {_SPLIT_CTE}, fit AS ({normal_equations_sql('tr', FEATURES, ridge=0.5)})
+SELECT 'GeneralizedLinearRegression' AS model, 'intercept' AS term, intercept AS coefficient FROM fit
+""" + "".join(
+    f"UNION ALL SELECT 'GeneralizedLinearRegression', '{f}', w[{i + 1}] FROM fit\n" for i, f in enumerate(FEATURES))
+
+
 # Depth-one tree on accommodates: the cut between consecutive distinct values that maximises
 # sumL^2/nL + sumR^2/nR (lowest threshold on ties); one leaf when no cut beats sum^2/n.
 FIT_TREE_SQL = f"""
