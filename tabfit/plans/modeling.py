@@ -299,6 +299,55 @@ SELECT 'GeneralizedLinearRegression' AS model, 'intercept' AS term, intercept AS
     f"UNION ALL SELECT 'GeneralizedLinearRegression', '{f}', w[{i + 1}] FROM fit\n" for i, f in enumerate(FEATURES))
 
 
+def lasso_path_sql(source: str, features: list[str], lambdas: tuple[float, ...], sweeps: int = 800) -> str:
+    """Lasso fits (elasticNetParam 1) of price on ``features`` for each positive ``lambda``, as DuckDB SQL.
+
+    Cyclic coordinate descent on standardized features, ``v_j <- S(c_j - sum_k R_jk v_k, lambda)``
+    with ``R`` the correlation matrix and ``c_j = cov(x_j, price) / sd(x_j)``, run for ``sweeps``
+    passes in a recursive query. Returns ``lambda, intercept, w`` (slopes in original units).
+    """
+    n = len(features)
+    idx = range(n)
+    aggs = ["avg(price) AS my"] + [f"avg({f}) AS m{i}" for i, f in enumerate(features)]
+    aggs += [f"stddev_pop({f}) AS s{i}" for i, f in enumerate(features)]
+    aggs += [f"covar_pop({features[i]}, {features[j]}) AS c{i}_{j}" for i in idx for j in idx if i <= j]
+    aggs += [f"covar_pop({f}, price) AS cy{i}" for i, f in enumerate(features)]
+
+    def cov(i, j):
+        return f"c{min(i, j)}_{max(i, j)}"
+
+    r = "[" + ", ".join("[" + ", ".join(f"CAST({cov(i, j)} / (s{i} * s{j}) AS DOUBLE)" for j in idx) + "]"
+                        for i in idx) + "]"
+    c = "[" + ", ".join(f"CAST(cy{i} / s{i} AS DOUBLE)" for i in idx) + "]"
+    sd = "[" + ", ".join(f"CAST(s{i} AS DOUBLE)" for i in idx) + "]"
+    mu = "[" + ", ".join(f"CAST(m{i} AS DOUBLE)" for i in idx) + "]"
+    partial = "(b.c[i] - (list_dot_product(b.r[i], cd.v) - b.r[i][i] * cd.v[i]))"
+    return f"""
+WITH RECURSIVE mom AS (SELECT {', '.join(aggs)} FROM {source}),
+base AS (SELECT {r} AS r, {c} AS c, {sd} AS sd, {mu} AS mu, my FROM mom),
+lams AS (SELECT CAST(unnest([{', '.join(repr(float(x)) for x in lambdas)}]) AS DOUBLE) AS lam),
+cd(t, lam, v) AS (
+  SELECT 0, lam, list_transform(range(1, {n + 1}), lambda i: CAST(0 AS DOUBLE)) FROM lams
+  UNION ALL
+  SELECT cd.t + 1, cd.lam, list_transform(range(1, {n + 1}), lambda i: CASE WHEN i = (cd.t % {n}) + 1
+         THEN sign({partial}) * greatest(abs({partial}) - cd.lam, 0) / b.r[i][i] ELSE cd.v[i] END)
+  FROM cd, base b WHERE cd.t < {n * sweeps}
+),
+fitted AS (SELECT cd.lam, list_transform(range(1, {n + 1}), lambda i: cd.v[i] / b.sd[i]) AS w, b.mu, b.my
+           FROM cd, base b WHERE cd.t = {n * sweeps})
+SELECT lam AS "lambda", my - list_dot_product(w, mu) AS intercept, w FROM fitted"""
+
+
+# Lasso coefficients of the fifteen-feature model for lambda 0, 0.1, 1, 10 and 100 (0 is least squares).
+REGULARIZATION_PATH_SQL = f"""
+WITH {_SPLIT_CTE},
+ols AS ({normal_equations_sql('tr', FEATURES)}),
+path AS (SELECT 0.0::DOUBLE AS "lambda", intercept, w FROM ols
+         UNION ALL SELECT * FROM ({lasso_path_sql('tr', FEATURES, (0.1, 1.0, 10.0, 100.0))}))
+SELECT "lambda", 'intercept' AS term, intercept AS coefficient FROM path
+""" + "".join(f"UNION ALL SELECT \"lambda\", '{f}', w[{i + 1}] FROM path\n" for i, f in enumerate(FEATURES))
+
+
 # Depth-one tree on accommodates: the cut between consecutive distinct values that maximises
 # sumL^2/nL + sumR^2/nR (lowest threshold on ties); one leaf when no cut beats sum^2/n.
 FIT_TREE_SQL = f"""
