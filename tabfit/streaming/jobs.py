@@ -210,8 +210,7 @@ def start_late_rows(raw: DataFrame, output: str, checkpoint: str,
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        earlier = _earlier_batches(spark, marks, batch_id)
-        newest = earlier.agg(F.max("newest")).first()[0] if earlier is not None else None
+        newest = _newest_before(spark, marks, batch_id)
         flagged = flag_late(batch, newest).persist()
         try:
             flagged.where("__late").select(*columns).write.mode("overwrite") \
@@ -229,6 +228,21 @@ def start_late_rows(raw: DataFrame, output: str, checkpoint: str,
     return _trigger(writer, trigger).start()
 
 
+def _newest_before(spark: SparkSession, marks: str, batch_id: int):
+    """Newest event date of all batches before ``batch_id``.
+
+    Each batch records the running maximum, so the previous batch's record is
+    enough; the other records are scanned only if that one is missing.
+    """
+    if batch_id == 0:
+        return None
+    try:
+        return spark.read.parquet(_batch_path(marks, batch_id - 1)).first()[0]
+    except AnalysisException:
+        earlier = _earlier_batches(spark, marks, batch_id)
+        return earlier.agg(F.max("newest")).first()[0] if earlier is not None else None
+
+
 def late_row_counts(spark: SparkSession, output: str) -> DataFrame:
     """Per city: rows and late rows over all batches of :func:`start_late_rows`."""
     counts = read_batches(spark, f"{output}/counts")
