@@ -119,8 +119,10 @@ def drop_incomplete(df: DataFrame, columns: Sequence[str] | None = None) -> Data
 
 
 def is_text(df: DataFrame, column: str) -> bool:
+    """Whether ``column`` holds text."""
     return isinstance(df.schema[column].dataType, StringType)
 
 
 def is_numeric(df: DataFrame, column: str) -> bool:
+    """Whether ``column`` holds numbers."""
     return isinstance(df.schema[column].dataType, NumericType)

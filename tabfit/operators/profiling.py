@@ -23,6 +23,7 @@ def _kind(data_type: DataType) -> str:
 
 
 def null_test(df: DataFrame, column: str) -> Column:
+    """NULL cells of ``column``."""
     return F.col(column).isNull()
 
 

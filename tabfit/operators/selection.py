@@ -148,6 +148,8 @@ def grid_rows(grids: DataFrame, grid_id: int) -> list[tuple[str | None, str | No
 
 @dataclass
 class CandidateScore:
+    """A candidate with its metrics on each fold."""
+
     candidate: Candidate
     fold_metrics: list[dict[str, Any]] = field(default_factory=list)
 
@@ -322,5 +324,6 @@ def leaderboard(selection: Selection, spark: SparkSession | None = None) -> Data
 
 
 def candidates_table(spark: SparkSession, grid_id: int, candidates: Sequence[Candidate]) -> DataFrame:
+    """Candidates of one grid as ``(grid_id, candidate_no, family, params)`` rows."""
     rows = [(grid_id, c.number, c.family, c.params_text) for c in candidates]
     return spark.createDataFrame(rows, "grid_id bigint, candidate_no int, family string, params string")

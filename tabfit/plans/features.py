@@ -23,6 +23,7 @@ KEY = "feature_id"
 
 
 def features_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed feature table (``listing_features``)."""
     return read_table(spark, tables_dir, "listing_features")
 
 

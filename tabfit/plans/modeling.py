@@ -437,6 +437,7 @@ def fit_tree_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def two_feature_model(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, DataFrame, DataFrame]:
+    """Least squares of price on accommodates and bedrooms fitted on the train model rows, with train and test rows."""
     train, test = model_split(spark, tables_dir)
     return fit_linear(train, TWO_FEATURES), train, test
 

@@ -46,6 +46,7 @@ MAX_GROUPS = 10_000
 
 
 def grids_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored hyperparameter grids (``model_grids``)."""
     return read_table(spark, tables_dir, "model_grids")
 
 

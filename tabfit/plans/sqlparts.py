@@ -28,27 +28,33 @@ def isnan(c: str) -> str:
 
 
 def number(c: str) -> str:
+    """Numeric text as a double (NULL unless it is a plain number, NaN or infinity)."""
     return f"CASE WHEN regexp_matches({c}, '{NUMBER_PATTERN}') THEN TRY_CAST({c} AS DOUBLE) END"
 
 
 def money(c: str) -> str:
+    """Dollar amount with thousands commas removed."""
     return f"TRY_CAST(replace(regexp_extract({c}, '{MONEY_PATTERN}', 1), ',', '') AS DOUBLE)"
 
 
 def money_truncating(c: str) -> str:
+    """Dollar amount as the legacy parser read it (stops at a comma)."""
     return f"TRY_CAST(regexp_extract({c}, '\\$?(\\d*\\.?\\d*)', 1) AS DOUBLE)"
 
 
 def percent(c: str) -> str:
+    """The number directly before the first '%'."""
     return (f"CASE WHEN strpos({c}, '%') > 0 THEN TRY_CAST(regexp_extract("
             f"split_part({c}, '%', 1), '([0-9]+([.][0-9]*)?|[.][0-9]+)$', 1) AS DOUBLE) END")
 
 
 def quantity(c: str) -> str:
+    """Leading count followed by a space."""
     return f"TRY_CAST(regexp_extract({c}, '{QUANTITY_PATTERN}', 1) AS DOUBLE)"
 
 
 def quantity_unanchored(c: str) -> str:
+    """Leftmost number before a space, as the legacy parser read it."""
     return f"TRY_CAST(regexp_extract({c}, '([0-9]*[.]?[0-9]*) ', 1) AS DOUBLE)"
 
 
@@ -64,10 +70,12 @@ def listing_value(c: str) -> str:
 
 
 def text_nan(c: str) -> str:
+    """Text that reads as NaN (any case, surrounding white space)."""
     return f"coalesce(regexp_matches({c}, '{_NAN}'), false)"
 
 
 def text_missing(c: str) -> str:
+    """NULL, empty or NaN text."""
     return f"({c} IS NULL OR {c} = '' OR {text_nan(c)})"
 
 
