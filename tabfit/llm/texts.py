@@ -112,3 +112,23 @@ def trigrams(raw: np.ndarray, ends: np.ndarray, bits: int) -> tuple[np.ndarray,
     text_of = np.repeat(np.arange(len(ends) - 1), np.diff(ends))
     inside = text_of[:-2] == text_of[2:]
     return text_of[:-2][inside], (keys >> np.uint32(32 - bits)).astype(np.int64)[inside]
+
+
+def key_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | pa.Table]:
+    """The rows of each key in turn, from batches sorted by their first column (without nulls)."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        keys = batch.column(0).to_numpy()
+        cuts = np.flatnonzero(keys[1:] != keys[:-1]) + 1
+        if not len(keys):
+            continue
+        if waiting and waiting[-1].column(0)[0].as_py() != keys[0]:
+            yield pa.Table.from_batches(waiting).combine_chunks() if len(waiting) > 1 else waiting[0]
+            waiting = []
+        for first, end in zip([0, *cuts.tolist()], cuts.tolist()):
+            part = batch.slice(first, end - first)
+            yield pa.Table.from_batches([*waiting, part]).combine_chunks() if waiting else part
+            waiting = []
+        waiting.append(batch.slice(int(cuts[-1]) if len(cuts) else 0))
+    if waiting:
+        yield pa.Table.from_batches(waiting).combine_chunks() if len(waiting) > 1 else waiting[0]
