@@ -132,3 +132,22 @@ def key_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | p
         waiting.append(batch.slice(int(cuts[-1]) if len(cuts) else 0))
     if waiting:
         yield pa.Table.from_batches(waiting).combine_chunks() if len(waiting) > 1 else waiting[0]
+
+
+def key_blocks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Tables of about ``rows`` rows that never part the rows of one key, from batches sorted by their first column."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        for first in range(0, batch.num_rows, rows):
+            part = batch.slice(first, rows)
+            if sum(b.num_rows for b in waiting) >= rows:
+                keys, last = part.column(0).to_numpy(), waiting[-1].column(0)[-1].as_py()
+                same = int(np.argmax(keys != last)) if (keys != last).any() else len(keys)
+                waiting.append(part.slice(0, same))
+                if same == len(keys):
+                    continue
+                yield pa.Table.from_batches(waiting).combine_chunks()
+                waiting, part = [], part.slice(same)
+            waiting.append(part)
+    if waiting:
+        yield pa.Table.from_batches(waiting).combine_chunks()
