@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tabfit.llm.texts import is_held_out, read_table, text_blocks, trigrams
+from tabfit.llm.texts import is_held_out, keep_rows, read_table, text_blocks, trigrams
 
 BITS = 12
 UNDETERMINED = "und"
@@ -109,6 +109,22 @@ def fit_language_model(labelled: DataFrame, centroids: int = 4, sample: int = 10
     return LanguageModel(idf, [row.lang for row in learned], np.frombuffer(b"".join(bytes(row.vector) for row in learned), np.float32).reshape(-1, 1 << BITS))
 
 
+def _nearest(texts: pa.Array, model: LanguageModel) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """(first row, end row, number of the nearest centroid or -1, its cosine) of runs of texts."""
+    lettered = pc.fill_null(pc.match_substring_regex(texts, r"\pL"), False).to_numpy(zero_copy_only=False)
+    for first, end, counts in _counts(texts):
+        known = lettered[first:end] & bool(model.languages)
+        cosines = _vectors(counts, model.idf) @ model.centroids.T if model.languages else np.zeros((end - first, 1))
+        yield first, end, np.where(known, cosines.argmax(axis=1), -1), np.where(known, np.clip(cosines.max(axis=1), 0, 1), 0.0).astype(float)
+
+
+def keep_known_languages(documents: DataFrame, model: LanguageModel, min_cosine: float = 0.03) -> DataFrame:
+    """The documents, with all their columns, that ``predict_language`` accepts; all of them if the model knows no language."""
+    if not model.languages:
+        return documents
+    return keep_rows(documents, lambda texts: ((nearest >= 0) & (score >= min_cosine) for _, _, nearest, score in _nearest(texts, model)))
+
+
 def predict_language(documents: DataFrame, model: LanguageModel, min_cosine: float = 0.03) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` (cosine to the nearest centroid, 0 to 1) and ``accepted`` of every document.
 
@@ -119,13 +135,9 @@ def predict_language(documents: DataFrame, model: LanguageModel, min_cosine: flo
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lettered = pc.fill_null(pc.match_substring_regex(batch.column(1), r"\pL"), False).to_numpy(zero_copy_only=False)
-            for first, end, counts in _counts(batch.column(1)):
-                known = lettered[first:end] & bool(model.languages)
-                cosines = _vectors(counts, model.idf) @ model.centroids.T if model.languages else np.zeros((end - first, 1))
-                score = np.where(known, np.clip(cosines.max(axis=1), 0, 1), 0.0).astype(float)
-                names = [model.languages[i] if ok else UNDETERMINED for i, ok in zip(cosines.argmax(axis=1), known)]
-                yield pa.RecordBatch.from_arrays([batch.column(0)[first:end], pa.array(names, pa.string()), pa.array(score), pa.array(known & (score >= min_cosine))], ["doc_id", "lang_pred", "score", "accepted"])
+            for first, end, nearest, score in _nearest(batch.column(1), model):
+                names = [model.languages[i] if i >= 0 else UNDETERMINED for i in nearest]
+                yield pa.RecordBatch.from_arrays([batch.column(0)[first:end], pa.array(names, pa.string()), pa.array(score), pa.array((nearest >= 0) & (score >= min_cosine))], ["doc_id", "lang_pred", "score", "accepted"])
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(predict, "doc_id long, lang_pred string, score double, accepted boolean")
 

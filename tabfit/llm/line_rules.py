@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tabfit.llm.texts import find_words, hash_windows, hash_words, keyed_texts, read_table, text_blocks
+from tabfit.llm.texts import find_words, hash_windows, hash_words, keep_rows, keyed_texts, read_table, text_blocks
 
 SCHEMA = ("doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
           "base_failed boolean, n_lines long, n_content_lines long, content_share double, kept boolean")
@@ -160,6 +160,11 @@ def line_quality(documents: DataFrame, model: LineModel = LineModel()) -> DataFr
     return keyed_texts(documents).mapInArrow(score, SCHEMA)
 
 
+def keep_content(documents: DataFrame, model: LineModel = LineModel()) -> DataFrame:
+    """The documents that ``line_quality`` keeps, with all their columns."""
+    return keep_rows(documents, lambda texts: (_score_block(raw, ends, model)[-1] for _, _, raw, ends in text_blocks(texts)))
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word and repetition counts and the keep decision of every document in ``documents``."""
     return line_quality(read_table(spark, tables_dir, "documents"))

@@ -6,7 +6,7 @@ A word is a maximal run of bytes other than space and the control characters
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -151,3 +151,14 @@ def key_blocks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Tabl
             waiting.append(part)
     if waiting:
         yield pa.Table.from_batches(waiting).combine_chunks()
+
+
+def keep_rows(documents: DataFrame, decide: Callable[[pa.Array], Iterator[np.ndarray]]) -> DataFrame:
+    """The rows of ``documents``, all columns unchanged, whose ``text`` the function decides to keep; it yields masks for the texts of a batch, in order."""
+    at = documents.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(np.concatenate([np.zeros(0, bool), *decide(batch.column(at))])))
+
+    return documents.mapInArrow(keep, documents.schema)
