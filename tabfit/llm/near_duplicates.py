@@ -173,12 +173,12 @@ def link_documents(documents: DataFrame, percent: int = 75) -> DataFrame:
     classes = stored(signed.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature")), "classes")
     keys = classes.select("id", F.explode(index_keys()).alias("key"))
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    entries = _in_parts(keys.join(shared, "key"), "key", "n").select("task", "id").join(classes.select("id", "signature"), "id")
+    entries = _in_parts(keys.join(shared.hint("merge"), "key"), "key", "n").select("task", "id").join(classes.select("id", "signature"), "id")
     near = entries.select("task", "id", "signature").repartition("task").sortWithinPartitions("task").mapInArrow(_forest_by_signature, "a long, b long")
     groups = stored(connected_components(near), "groups")
 
     sizes = groups.groupBy("component").agg(F.count("*").alias("n"))
-    members = keyed_texts(documents).withColumnRenamed("doc_id", "id").join(groups, "id").join(sizes, "component")
+    members = keyed_texts(documents).withColumnRenamed("doc_id", "id").join(groups.join(sizes, "component").hint("merge"), "id")
     confirmed = (_in_parts(members, "component", "n").select("task", "id", "text").repartition("task").sortWithinPartitions("task")
                  .mapInArrow(_forest_by_sets(percent), "a long, b long"))
     linked = classes.select("set_a", "set_b", "n_shingles", "id").join(connected_components(confirmed), "id", "left")

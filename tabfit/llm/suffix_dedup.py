@@ -234,7 +234,7 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     still_open = settled.where("not repeat")
     many = still_open.groupBy("anchor").agg((F.count("*") > MANY_SEGMENTS).alias("many"), F.count("*").alias("n"))
     wanted = still_open.join(many, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "size", "many")).alias("wanted"))
-    cut = stored(texts.join(wanted, "doc_id").select("doc_id", "text", "wanted")
+    cut = stored(texts.join(wanted.hint("merge"), "doc_id").select("doc_id", "text", "wanted")
                  .mapInArrow(_cut_segments, "anchor long, doc_id long, start int, segment binary, window long"), "open_segments")
     by_suffix = (cut.where("segment is not null").select("anchor", "doc_id", "start", "segment").repartition("anchor").sortWithinPartitions("anchor")
                  .mapInArrow(_suffix_arrays, "doc_id long, start int"))
@@ -277,7 +277,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sizes, pa.int64()), pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))), pa.array(kept, pa.binary())],
                                                  ["doc_id", "n_bytes", "removed", "kept"])
 
-    return (keyed_texts(documents).join(spans, "doc_id", "left").select("doc_id", "text", "spans")
+    return (keyed_texts(documents).join(spans.hint("merge"), "doc_id", "left").select("doc_id", "text", "spans")
             .mapInArrow(remove, "doc_id long, n_bytes long, removed array<struct<start: long, stop: long>>, kept binary"))
 
 
