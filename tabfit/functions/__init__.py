@@ -1,8 +1,7 @@
 """Column expressions: value parsers, column-name cleaning and keyed randomness."""
 
-from tabfit.functions.names import clean_name, clean_name_expr
+from tabfit.functions.names import clean_name_expr, clean_names
 from tabfit.functions.parsers import (
-    is_missing_text,
     parse_money,
     parse_money_truncating,
     parse_number,
@@ -14,9 +13,8 @@ from tabfit.functions.parsers import (
 from tabfit.functions.random import keyed_uniform
 
 __all__ = [
-    "clean_name",
+    "clean_names",
     "clean_name_expr",
-    "is_missing_text",
     "keyed_uniform",
     "parse_money",
     "parse_money_truncating",

@@ -7,9 +7,7 @@ non-ASCII letters are kept, and cleaning a clean name changes nothing.
 
 from __future__ import annotations
 
-import unicodedata
-
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tabfit.functions.util import as_col
@@ -21,21 +19,16 @@ NAME_REPLACEMENTS = ((" ", "_"), ("-", "_"), ("/", "_"), ("&", "and"))
 NAME_DROP_PATTERN = r"[^\p{L}\p{Nd}_]"
 
 
-def _keep(ch: str) -> bool:
-    category = unicodedata.category(ch)
-    return category.startswith("L") or category == "Nd" or ch == "_"
-
-
-def clean_name(name: str) -> str:
-    """Clean one column name on the Spark driver (names are metadata, not data)."""
-    for old, new in NAME_REPLACEMENTS:
-        name = name.replace(old, new)
-    return "".join(ch for ch in name if _keep(ch))
-
-
 def clean_name_expr(col: Column | str) -> Column:
-    """The same cleaning as :func:`clean_name`, as a Spark expression over a text column."""
+    """The clean name of each text of a column."""
     c = as_col(col)
     for old, new in NAME_REPLACEMENTS:
         c = F.replace(c, F.lit(old), F.lit(new))
     return F.regexp_replace(c, NAME_DROP_PATTERN, "")
+
+
+def clean_names(spark: SparkSession, names: list[str]) -> list[str]:
+    """Clean the names of a table's columns by the same expression."""
+    if not names:
+        return []
+    return list(spark.range(1).select(*[clean_name_expr(F.lit(n)).alias(str(i)) for i, n in enumerate(names)]).first())

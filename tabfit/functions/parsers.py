@@ -35,12 +35,8 @@ NUMBER_PATTERN = (
     r"|(?i:nan)|[+-]?(?i:inf|infinity))\s*$"
 )
 
-_NAN_PATTERN = r"^\s*(?i:nan)\s*$"
-
 # White space as the patterns above understand it (Java's \s).
 _WHITESPACE = " \t\n\u000b\f\r"
-# Text longer than this (in bytes) is searched for NaN only if its first character allows it.
-_SHORT_TEXT = 32
 
 
 def parse_number(col: Column | str) -> Column:
@@ -63,7 +59,7 @@ def parse_money(col: Column | str, thousands: str | None = ",") -> Column:
     if thousands is None:
         return parse_money_truncating(col)
     number = F.regexp_extract(as_col(col), MONEY_PATTERN, 1)
-    return F.regexp_replace(number, thousands, "").try_cast("double")
+    return F.replace(number, F.lit(thousands), F.lit("")).try_cast("double")
 
 
 def parse_money_truncating(col: Column | str) -> Column:
@@ -105,18 +101,5 @@ def reads_as_nan(col: Column | str, data_type: str = "string") -> Column:
     if data_type in ("double", "float"):
         return F.coalesce(F.isnan(c), F.lit(False))
     if data_type == "string":
-        # A regex search tries every start position, which is slow on long text
-        # such as descriptions. Text that reads as NaN starts with white space or
-        # with 'n', so longer text is searched only when its first character is
-        # one of those; octet_length and a one-character substring are O(1).
-        first = F.substring(c, 1, 1)
-        maybe = (F.octet_length(c) <= _SHORT_TEXT) | first.isin(*_WHITESPACE, "n", "N")
-        return F.coalesce(F.when(maybe, c.rlike(_NAN_PATTERN)).otherwise(F.lit(False)), F.lit(False))
+        return F.coalesce(F.lower(F.btrim(c, F.lit(_WHITESPACE))) == F.lit("nan"), F.lit(False))
     return F.lit(False)
-
-
-def is_missing_text(col: Column | str, data_type: str = "string") -> Column:
-    """True where a cell is NULL, NaN (as in :func:`reads_as_nan`) or exactly ''."""
-    c = as_col(col)
-    empty = (c == F.lit("")) if data_type == "string" else F.lit(False)
-    return c.isNull() | reads_as_nan(c, data_type) | F.coalesce(empty, F.lit(False))

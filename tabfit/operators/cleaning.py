@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
-from tabfit.functions.names import clean_name
+from tabfit.functions.names import clean_names
 from tabfit.functions.parsers import parse_number
 
 
@@ -20,12 +20,11 @@ class ColumnNameError(ValueError):
     """Raised when cleaned column names are empty or clash."""
 
 
-def name_problems(names: Sequence[str]) -> list[str]:
+def name_problems(names: Sequence[str], cleaned_names: Sequence[str]) -> list[str]:
     """Describe cleaned names that are empty or clash (ignoring case, as Spark does)."""
     problems = []
     seen: dict[str, list[str]] = {}
-    for raw in names:
-        cleaned = clean_name(raw)
+    for raw, cleaned in zip(names, cleaned_names):
         if not cleaned:
             problems.append(f"column {raw!r} has an empty clean name")
         seen.setdefault(cleaned.lower(), []).append(raw)
@@ -36,15 +35,16 @@ def name_problems(names: Sequence[str]) -> list[str]:
 
 
 def sanitize_columns(df: DataFrame) -> DataFrame:
-    """Rename every column by :func:`tabfit.functions.clean_name`.
+    """Rename every column by :func:`tabfit.functions.clean_names`.
 
     Raises :class:`ColumnNameError` naming the columns whose clean names are
     empty or clash without regard to case. Only metadata changes.
     """
-    problems = name_problems(df.columns)
+    cleaned = clean_names(df.sparkSession, df.columns)
+    problems = name_problems(df.columns, cleaned)
     if problems:
         raise ColumnNameError("; ".join(problems))
-    return df.toDF(*[clean_name(c) for c in df.columns])
+    return df.toDF(*cleaned)
 
 
 def cast_numeric(df: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -121,8 +121,3 @@ def drop_incomplete(df: DataFrame, columns: Sequence[str] | None = None) -> Data
 def is_text(df: DataFrame, column: str) -> bool:
     """Whether ``column`` holds text."""
     return isinstance(df.schema[column].dataType, StringType)
-
-
-def is_numeric(df: DataFrame, column: str) -> bool:
-    """Whether ``column`` holds numbers."""
-    return isinstance(df.schema[column].dataType, NumericType)

@@ -41,11 +41,3 @@ def two_feature_ols(df: DataFrame, label: str, x1: str, x2: str, by: Sequence[st
         (F.col("my") - s1 * F.col("ma") - s2 * F.col("mb")).alias("intercept"),
         s1.alias(f"slope_{x1}"), s2.alias(f"slope_{x2}"),
     )
-
-
-def apply_linear(intercept: Column, slopes: dict[str, Column]) -> Column:
-    """``intercept + sum(slope * feature)`` as a column expression."""
-    out = intercept
-    for name, w in slopes.items():
-        out = out + w * F.col(name)
-    return out

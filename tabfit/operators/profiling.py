@@ -32,15 +32,6 @@ def nan_test(df: DataFrame, column: str) -> Column:
     return reads_as_nan(F.col(column), _kind(df.schema[column].dataType))
 
 
-def empty_test(df: DataFrame, column: str) -> Column:
-    """NULL, NaN (as in :func:`nan_test`) or exactly '' for text."""
-    c = F.col(column)
-    test = c.isNull() | nan_test(df, column)
-    if _kind(df.schema[column].dataType) == "string":
-        test = test | F.coalesce(c == F.lit(""), F.lit(False))
-    return test
-
-
 def blank_test(df: DataFrame, column: str) -> Column:
     """Exactly '' (text only). NULL, NaN text and '' never overlap, so
     ``empties = nulls + nans + blanks`` and each cell is tested once per kind."""

@@ -94,11 +94,10 @@ def keyed_sample(df: DataFrame, fraction: float, seed: int, key: str) -> DataFra
 def rebalance(df: DataFrame, partitions: int = 30) -> DataFrame:
     """Spread rows evenly over ``partitions`` partitions (round-robin), rows unchanged.
 
-    The partition count of the planned result is logged; planning runs no job.
+    The number of partitions is logged; no job runs.
     """
-    spread = df.repartition(partitions)
-    log.info("rebalanced into %d partitions", spread.rdd.getNumPartitions())
-    return spread
+    log.info("rebalanced into %d partitions", partitions)
+    return df.repartition(partitions)
 
 
 def partition_sizes(df: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from itertools import product
@@ -61,14 +61,15 @@ class Candidate:
 
 
 def _fmt(v: Any) -> str:
-    return repr(float(v))
+    return str(v).lower() if isinstance(v, bool) else v if isinstance(v, str) else repr(float(v))
 
 
 def expand_grid(rows: Iterable[tuple[str | None, str | None, float | None]],
-                families: Sequence[str] = FAMILIES, first_number: int = 1) -> list[Candidate]:
+                families: Sequence[str] = FAMILIES, first_number: int = 1,
+                knows: Callable[[str, str], bool] = lambda family, name: name in FAMILY_PARAMS.get(family, [])) -> list[Candidate]:
     """Candidates of one grid from its rows ``(family, param_name, param_value)`` in order.
 
-    Families are those named, in order of first appearance (all ``families`` if
+    Families are those named, in the order of ``families`` (all of them if
     none is named); a row without a family applies to every family. A family's
     candidates are the Cartesian product of the value lists of the names it
     knows, names in order of first appearance and the first varying slowest.
@@ -80,7 +81,7 @@ def expand_grid(rows: Iterable[tuple[str | None, str | None, float | None]],
     for fam, _, _ in rows:
         if fam is not None and fam not in named:
             named.append(fam)
-    grid_families = named or list(families)
+    grid_families = [f for f in families if f in named] + [f for f in named if f not in families] or list(families)
     candidates: list[Candidate] = []
     warned: set[tuple[str, str]] = set()
     number = first_number
@@ -89,7 +90,7 @@ def expand_grid(rows: Iterable[tuple[str | None, str | None, float | None]],
         for row_fam, name, value in rows:
             if name is None or (row_fam is not None and row_fam != fam):
                 continue
-            if name not in FAMILY_PARAMS.get(fam, []):
+            if not knows(fam, name):
                 if (fam, name) not in warned:
                     log.warning("unknown parameter %s for %s is skipped", name, fam)
                     warned.add((fam, name))
@@ -106,10 +107,13 @@ def expand_grid(rows: Iterable[tuple[str | None, str | None, float | None]],
 
 
 def grid_from_dict(grid: Mapping[str, Mapping[str, Sequence[float]]]) -> list[Candidate]:
-    """Candidates from ``{family: {param: [values]}}`` (families in dict order)."""
+    """Candidates from ``{family: {param: [values]}}`` (families in dict order).
+
+    Any parameter that the family's regressor has can vary: numbers, text or flags.
+    """
     rows = [(fam, name, v) for fam, params in grid.items() for name, vals in params.items() for v in vals]
     rows += [(fam, None, None) for fam, params in grid.items() if not params]
-    return expand_grid(rows, families=list(grid))
+    return expand_grid(rows, families=list(grid), knows=lambda family, name: make_regressor(family).hasParam(name))
 
 
 # The selection job's default grid: two candidates per family.
@@ -133,17 +137,19 @@ def candidates_for(grids: Mapping[str, Mapping[str, Sequence[float]]] | None = N
     return grid_from_dict(grids if grids is not None else DEFAULT_GRID)
 
 
-MAX_GRID_ROWS = 100_000
+def grid_rows(grids: DataFrame, grid_id: int) -> list[tuple[str | None, str | None, float | None]]:
+    """Rows of one stored grid, in the order of :func:`in_grid_order`."""
+    picked = grids.where(F.col("grid_id") == F.lit(grid_id)).select("family", "param_name", "param_value")
+    return in_grid_order(tuple(r) for r in picked.collect())
+
 
+def in_grid_order(rows: Iterable[tuple[str | None, str | None, float | None]]) -> list[tuple[str | None, str | None, float | None]]:
+    """Rows of a stored grid sorted by parameter name (as :data:`FAMILY_PARAMS` lists them) and value.
 
-def grid_rows(grids: DataFrame, grid_id: int) -> list[tuple[str | None, str | None, float | None]]:
-    """Rows of one stored grid in table order. Grids are small parameter tables; the size is checked."""
-    ordered = grids.withColumn("__pos", F.monotonically_increasing_id())
-    picked = ordered.where(F.col("grid_id") == F.lit(grid_id)).orderBy("__pos").limit(MAX_GRID_ROWS + 1)
-    rows = [(r.family, r.param_name, r.param_value) for r in picked.collect()]
-    if len(rows) > MAX_GRID_ROWS:
-        raise ValueError(f"grid {grid_id} has more than {MAX_GRID_ROWS} rows")
-    return rows
+    A table has no row order of its own, so candidates are numbered by this one.
+    """
+    names = list(dict.fromkeys(n for known in FAMILY_PARAMS.values() for n in known))
+    return sorted(rows, key=lambda r: (names.index(r[1]) if r[1] in names else len(names), r[1] or "", r[2] is None, r[2] or 0.0))
 
 
 @dataclass
@@ -249,7 +255,7 @@ def _run_all(fn, tasks, parallelism):
 
 
 def pick_best(scores: Sequence[CandidateScore], metric: str, nan_policy: str = "raise") -> Candidate:
-    """Best mean score, the first candidate on exact ties.
+    """Best mean score; scores that agree to four decimals count as equal, and the first candidate wins.
 
     An undefined (NaN) score is an error with ``nan_policy="raise"``; with
     ``"skip"`` such candidates are passed over (an error only if all are).
@@ -260,7 +266,7 @@ def pick_best(scores: Sequence[CandidateScore], metric: str, nan_policy: str = "
         raise ValueError(f"cross-validated {metric} is undefined for {bad}")
     sign = 1.0 if LARGER_IS_BETTER[metric] else -1.0
     usable = [i for i, v in enumerate(values) if not math.isnan(v)]
-    best = max(usable, key=lambda i: (sign * values[i], -i))
+    best = max(usable, key=lambda i: (round(sign * values[i], 4), -scores[i].candidate.number))
     return scores[best].candidate
 
 

@@ -104,16 +104,23 @@ TABLE_SHAPE_SQL = _shape_sql()
 def land_csv_files(spark: SparkSession, files: DataFrame, folder: str) -> DataFrame:
     """Write each export's text as one CSV file and read all of them as text records.
 
+    Files are kept apart by their header line, so exports with columns in another
+    order, or without some, are read by name; a column that a file lacks is NULL.
     Returns the records with clean column names and ``source_file`` (the
     export's file name). Raises on empty or clashing clean names.
     """
-    write_text_files(files, "content", "file_id", folder)
-    records = read_text_csv(spark, folder)
-    data_cols = [c for c in records.columns if c != "file_id"]
-    clean = sanitize_columns(records.select(*data_cols)).columns
-    renamed = records.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(data_cols, clean)], "file_id")
-    names = files.select("file_id", F.col("file_name").alias("source_file"))
-    return renamed.join(names, "file_id", "left").drop("file_id")
+    header = F.regexp_extract("content", "^[^\\r\\n]*", 0)
+    keyed = files.select(F.md5(header).alias("header"), "file_id", F.base64(F.encode("file_name", "UTF-8")).alias("source_file"), "content")
+    write_text_files(keyed, "content", ["header", "file_id", "source_file"], folder)
+    records = None
+    for row in keyed.select("header").distinct().orderBy("header").collect():
+        same = read_text_csv(spark, f"{folder}/header={row.header}")
+        data_cols = [c for c in same.columns if c not in ("file_id", "source_file")]
+        clean = sanitize_columns(same.select(*[F.col(f"`{c}`") for c in data_cols])).columns
+        renamed = same.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(data_cols, clean)],
+                              F.decode(F.unbase64("source_file"), "UTF-8").alias("source_file"))
+        records = renamed if records is None else records.unionByName(renamed, allowMissingColumns=True)
+    return records
 
 
 def _csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -432,7 +432,9 @@ def tree_split_report(spark: SparkSession, model: PipelineModel, df: DataFrame,
 def fit_tree_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The single cut of a depth-one regression tree of price on accommodates."""
     train = _train(spark, tables_dir)
-    model = fit_tree(train, "price ~ accommodates", maxDepth=1, maxBins=32)
+    # One weighted row per distinct value: MLlib samples rows for its cuts once there are many.
+    values = train.groupBy("accommodates").agg(F.avg("price").alias("price"), F.count(F.lit(1)).cast("double").alias("rows"))
+    model = fit_tree(values, "price ~ accommodates", maxDepth=1, maxBins=32, weightCol="rows")
     return tree_split_report(spark, model, train, "accommodates")
 
 

@@ -35,10 +35,6 @@ QUANTITY_COLUMNS = ["bathrooms_text"]
 # Exclusive bounds a model row must satisfy: 0 < price < 900000000 and bedrooms > 0.
 MODEL_BOUNDS = {"price": (0.0, 900000000.0), "bedrooms": (0.0, None)}
 
-# Raw listing schema as landed from CSV exports: everything is text but the keys.
-RAW_KEY_TYPES = {"id": "bigint", "scrape_id": "bigint", "host_id": "bigint",
-                 "ingested_at": "timestamp_ntz"}
-
 SPLIT_SEED = 24
 SPLIT_WEIGHTS = (0.7, 0.3)
 FOLDS = 2

@@ -12,6 +12,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +25,10 @@ from tabfit.operators.selection import (
     candidates_for,
     Selection,
     _run_all,
-    candidates_table,
     cross_validate,
     expand_grid,
     grid_rows,
+    in_grid_order,
     leaderboard,
     select_model,
 )
@@ -42,7 +43,6 @@ log = logging.getLogger(__name__)
 
 KEY = "feature_id"
 DEFAULT_GRID_ID = 1
-MAX_GROUPS = 10_000
 
 
 def grids_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,19 +61,19 @@ def grid_candidates(spark: SparkSession, tables_dir: str, grid_id: int,
 
 def expand_grid_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored grid expanded into its candidates: grid_id, candidate_no, family, params."""
-    grids = grids_table(spark, tables_dir)
-    ids = [r.grid_id for r in grids.select("grid_id").distinct().orderBy("grid_id").limit(MAX_GROUPS).collect()]
-    parts = [candidates_table(spark, g, grid_candidates(spark, tables_dir, g)) for g in ids]
-    if not parts:
-        return candidates_table(spark, 0, [])
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+
+    def expand(grid: pd.DataFrame) -> pd.DataFrame:
+        cells = grid[["family", "param_name", "param_value"]].astype(object).where(lambda x: x.notna(), None)
+        found = expand_grid(in_grid_order(cells.itertuples(index=False, name=None)))
+        return pd.DataFrame({"grid_id": grid["grid_id"].iloc[0], "candidate_no": [c.number for c in found],
+                             "family": [c.family for c in found], "params": [c.params_text for c in found]})
+
+    return grids_table(spark, tables_dir).groupBy("grid_id").applyInPandas(
+        expand, "grid_id bigint, candidate_no int, family string, params string")
 
 
 # Every stored grid expanded into candidates, in DuckDB SQL. Positions follow the order rows are
-# stored in; a row without a family applies to every family of its grid.
+# parameter names and values; a row without a family applies to every family of its grid.
 _KNOWN_PARAMS = " UNION ALL ".join(
     f"SELECT '{fam}' AS family, '{name}' AS param_name, {i} AS fam_order"
     for i, (fam, names) in enumerate([
@@ -83,9 +83,12 @@ _KNOWN_PARAMS = " UNION ALL ".join(
     ]) for name in names)
 
 _EXPAND_GRID_CTES = f"""
-g AS (SELECT *, row_number() OVER () AS pos FROM model_grids),
+g AS (
+  SELECT *, row_number() OVER (ORDER BY list_position(['regParam', 'elasticNetParam', 'maxDepth', 'maxBins',
+    'minInstancesPerNode', 'minInfoGain'], param_name), param_value) AS pos FROM model_grids
+),
 known AS ({_KNOWN_PARAMS}),
-named AS (SELECT grid_id, family, min(pos) AS first FROM g WHERE family IS NOT NULL GROUP BY ALL),
+named AS (SELECT grid_id, family, min(list_position(['LinearRegression', 'GeneralizedLinearRegression', 'DecisionTreeRegressor'], family)) AS first FROM g WHERE family IS NOT NULL GROUP BY ALL),
 fams AS (
   SELECT grid_id, family, first AS fpos FROM named
   UNION ALL
@@ -396,9 +399,7 @@ def select_by_group(spark: SparkSession, rows: DataFrame, group: str, candidates
 
     sizes = stored_train.groupBy(group).pivot("__fold", list(range(FOLDS))).count().fillna(0)
     ok = F.least(*[F.col(str(k)) for k in range(FOLDS)]) >= min_fold_rows
-    groups = [r[group] for r in sizes.where(ok).orderBy(group).limit(MAX_GROUPS + 1).collect()]
-    if len(groups) > MAX_GROUPS:
-        raise ValueError(f"more than {MAX_GROUPS} groups in {group}")
+    groups = [r[group] for r in sizes.where(ok).orderBy(group).collect()]
 
     def run(value):
         mine = stored_train.where(F.col(group) == value)

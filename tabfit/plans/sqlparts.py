@@ -94,4 +94,3 @@ def model_keep_condition(prefix: str = "") -> str:
 
 
 MODEL_COLUMN_LIST = ", ".join(MODEL_COLUMNS)
-ALL_NUMBER_COLUMNS = NUMBER_COLUMNS

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_text_files(df: DataFrame, content: str, key: str, path: str) -> None:
-    """Write each row's ``content`` as one file under ``<path>/<key>=<value>/``.
+def write_text_files(df: DataFrame, content: str, key: str | list[str], path: str) -> None:
+    """Write each row's ``content`` as one file under ``<path>/<key>=<value>/``
+    (one folder level per key column; the last one must tell the rows apart).
 
     Rows are shuffled by ``key`` so that each key is written by exactly one task
     and becomes exactly one file. The text is written as it is, followed by one
@@ -15,11 +16,12 @@ def write_text_files(df: DataFrame, content: str, key: str, path: str) -> None:
     parallel; nothing passes through the driver. The folder is replaced if it
     exists.
     """
+    keys = [key] if isinstance(key, str) else key
     (
-        df.select(F.col(key), F.col(content).alias("value"))
-        .repartition(F.col(key))
+        df.select(*keys, F.col(content).alias("value"))
+        .repartition(*keys)
         .write.mode("overwrite")
-        .partitionBy(key)
+        .partitionBy(*keys)
         .text(path)
     )
 
@@ -35,12 +37,14 @@ def read_text_csv(
     Quoted fields may hold commas, line breaks and doubled quotes (``""`` is one
     quote); a backslash is an ordinary character; LF and CRLF both end a record;
     an empty cell, quoted or bare, is NULL; a line break inside quotes is read as
-    LF. No type is inferred. Multi-line files
+    LF. No type is inferred. All files need the same header: a file whose columns
+    have another order or other names is an error, never read by position. Multi-line files
     cannot be split, so parallelism comes from the number of files.
     """
     return (
         spark.read.option("header", header)
         .option("inferSchema", False)
+        .option("enforceSchema", False)
         .option("multiLine", multiline)
         .option("quote", '"')
         .option("escape", '"')

@@ -11,7 +11,6 @@ batch.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping
 from typing import Any
 
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
+from tabfit.functions.util import row_hashes
 from tabfit.operators.metrics import metric_aggregates
 from tabfit.operators.ordered import max_before
 from tabfit.operators.profiling import missing_aggregates, unstack_counts
@@ -72,8 +72,8 @@ def start_score_stream(model: PipelineModel, features: DataFrame, output: str, c
 
 def load_key(df: DataFrame, ignore: tuple[str, ...] = ("ingested_at",)) -> list:
     """Two independent hashes of every column but ``ignore`` (NULL equals NULL): 96 bits."""
-    cols = [F.col(c) for c in df.columns if c not in ignore]
-    return [F.xxhash64(*cols).alias("__h1"), F.hash(*cols).alias("__h2")]
+    h1, h2 = row_hashes([c for c in df.columns if c not in ignore])
+    return [h1.alias("__h1"), h2.alias("__h2")]
 
 
 def first_loads(batch: DataFrame, seen: DataFrame | None) -> DataFrame:
@@ -93,7 +93,8 @@ def first_loads(batch: DataFrame, seen: DataFrame | None) -> DataFrame:
     return earliest.select("__h1", "__h2", "r.*")
 
 
-MAX_PARTS_PER_BATCH = 100_000
+# Files that a batch spreads the keys of one scrape run over.
+SEEN_FILES = 8
 
 
 def start_drop_repeated_loads(raw: DataFrame, output: str, checkpoint: str,
@@ -103,9 +104,9 @@ def start_drop_repeated_loads(raw: DataFrame, output: str, checkpoint: str,
 
     Copies of one load agree on every column but ``ingested_at``, so they share
     the ``shared`` column (the scrape run). Seen keys are appended, with their
-    batch id, under ``<checkpoint>/seen/<shared>=<v>``, and each batch
-    anti-joins only against the partitions of the values it contains: the cost
-    of a batch follows the scrape runs it touches, not the whole history.
+    batch id, under ``<checkpoint>/seen/<shared>=<v>``, and a join on the batch's
+    own values prunes the partitions that each batch reads: its cost follows the
+    scrape runs it touches, not the whole history.
     Batch ``b`` replaces its own output (``output/batch=b``) and reads only keys
     of earlier batches, so a replayed batch gives the same result (keys it
     appended before failing are ignored, and repeated keys are harmless).
@@ -115,14 +116,14 @@ def start_drop_repeated_loads(raw: DataFrame, output: str, checkpoint: str,
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        values = [r[0] for r in batch.select(shared).distinct().limit(MAX_PARTS_PER_BATCH + 1).collect()]
-        if len(values) > MAX_PARTS_PER_BATCH:
-            raise ValueError(f"a batch holds more than {MAX_PARTS_PER_BATCH} values of {shared}")
-        seen = _seen_keys(spark, seen_root, shared, values, batch_id)
+        seen = _earlier_batches(spark, seen_root, batch_id)
+        if seen is not None:
+            touched = batch.select(F.col(shared).cast(seen.schema[shared].dataType)).distinct()
+            seen = seen.join(touched, shared, "left_semi").select("__h1", "__h2")
         fresh = first_loads(batch, seen).persist()
         try:
             (fresh.select(shared, "__h1", "__h2", F.lit(batch_id).alias("batch"))
-             .repartition(shared).write.mode("append").partitionBy(shared).parquet(seen_root))
+             .repartition(shared, F.pmod("__h1", F.lit(SEEN_FILES))).write.mode("append").partitionBy(shared).parquet(seen_root))
             fresh.select(*columns).write.mode("overwrite").parquet(_batch_path(output, batch_id))
         finally:
             fresh.unpersist()
@@ -131,42 +132,18 @@ def start_drop_repeated_loads(raw: DataFrame, output: str, checkpoint: str,
     return _trigger(writer, trigger).start()
 
 
-def _seen_keys(spark: SparkSession, root: str, shared: str, values: list, batch_id: int) -> DataFrame | None:
-    """Keys stored by earlier batches under the partitions of ``values`` only.
-
-    A glob over just those partition folders keeps file listing in proportion to
-    the partitions a batch touches.
-    """
-    if batch_id == 0 or not values:
+def _earlier_batches(spark: SparkSession, root: str, batch_id: int, keep_batch: bool = False) -> DataFrame | None:
+    """Rows with a ``batch`` below ``batch_id`` under ``root``, or ``None`` if nothing was written yet."""
+    if batch_id == 0:
         return None
-    texts = [str(v) for v in values]
     try:
-        if all(_PLAIN.match(t) for t in texts):
-            stored = spark.read.option("basePath", root).parquet(f"{root}/{shared}={{{','.join(texts)}}}")
-        else:
-            stored = spark.read.parquet(root).where(F.col(shared).isin(values))
-    except AnalysisException:
+        stored = spark.read.parquet(root)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":  # anything else must not pass for an empty history
+            raise
         return None
-    return stored.where(F.col("batch") < F.lit(batch_id)).select("__h1", "__h2")
-
-
-# Partition values that can go into a path glob as they are.
-_PLAIN = re.compile(r"^[A-Za-z0-9_.+-]+$")
-
-
-def _earlier_batches(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    """Rows written under ``root/batch=<n>`` for ``n < batch_id``, or ``None`` if there are none."""
-    if batch_id == 0 or not _exists(spark, root):
-        return None
-    return spark.read.parquet(root).where(F.col("batch") < batch_id).drop("batch")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
-    return True
+    earlier = stored.where(F.col("batch") < batch_id)
+    return earlier if keep_batch else earlier.drop("batch")
 
 
 def read_batches(spark: SparkSession, root: str) -> DataFrame:
@@ -179,20 +156,22 @@ def read_batches(spark: SparkSession, root: str) -> DataFrame:
 LATE_AFTER_DAYS = 30
 
 
-def flag_late(batch: DataFrame, newest_before: Any, days: int = LATE_AFTER_DAYS) -> DataFrame:
-    """Add ``__event`` (last_scraped as a date) and ``__late``.
+def flag_late(batch: DataFrame, mark: Mapping[str, Any] | None, days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Add ``__event`` (last_scraped as a date), ``__before`` and ``__late``.
 
-    A row is late when its event date is more than ``days`` before the newest
+    A row is late when its event date is more than ``days`` before ``__before``, the newest
     event date among rows with a strictly earlier ``ingested_at``: rows of this
-    batch (computed by :func:`tabfit.operators.ordered.max_before`) and all
-    earlier batches (``newest_before``, a date or ``None``).
+    batch (computed by :func:`tabfit.operators.ordered.max_before`) and of all
+    earlier batches. ``mark`` sums those up: the newest load time, the newest event date, and
+    the newest event date before that load, which counts for rows of the same load.
     """
     events = batch.withColumn("__event", F.col("last_scraped").try_cast("date"))
-    partitions = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    with_prev = max_before(events, "ingested_at", "__event", "__before", partitions)
-    reference = F.greatest(F.col("__before"), F.lit(newest_before).cast("date")) \
-        if newest_before is not None else F.col("__before")
-    late = F.coalesce(F.datediff(reference, F.col("__event")) > F.lit(days), F.lit(False))
+    with_prev = max_before(events, "ingested_at", "__event", "__before")
+    if mark is not None:
+        later = F.col("ingested_at") > F.lit(mark["loaded"]).cast(batch.schema["ingested_at"].dataType)
+        earlier = F.when(later, F.lit(mark["newest"]).cast("date")).otherwise(F.lit(mark["newest_before"]).cast("date"))
+        with_prev = with_prev.withColumn("__before", F.greatest("__before", earlier))
+    late = F.coalesce(F.datediff("__before", F.col("__event")) > F.lit(days), F.lit(False))
     return with_prev.withColumn("__late", late)
 
 
@@ -200,27 +179,32 @@ def start_late_rows(raw: DataFrame, output: str, checkpoint: str,
                     trigger: Mapping[str, Any] | None = None) -> StreamingQuery:
     """Route late rows to ``output/late`` and count rows and late rows per city.
 
-    The newest event date seen so far (the watermark) is kept per batch under
+    What later batches need to know of earlier ones (see :func:`flag_late`) is kept per batch under
     ``<checkpoint>/watermark``; per-batch counts go to ``output/counts``. Batch
-    ``b`` reads only the watermark of earlier batches and replaces its own
+    ``b`` reads only the marks of earlier batches and replaces its own
     outputs, so a replay after a failure changes nothing.
     """
     columns = raw.columns
     marks = f"{checkpoint}/watermark"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        newest = _newest_before(spark, marks, batch_id)
-        flagged = flag_late(batch, newest).persist()
+        mark = _last_mark(batch.sparkSession, marks, batch_id)
+        flagged = flag_late(batch, mark).persist()
         try:
             flagged.where("__late").select(*columns).write.mode("overwrite") \
                 .parquet(_batch_path(f"{output}/late", batch_id))
             flagged.groupBy("city").agg(
                 F.count(F.lit(1)).alias("rows"), F.count_if("__late").alias("late_rows")
             ).write.mode("overwrite").parquet(_batch_path(f"{output}/counts", batch_id))
-            flagged.agg(F.max("__event").alias("newest")).withColumn(
-                "newest", F.greatest(F.col("newest"), F.lit(newest).cast("date"))
-            ).write.mode("overwrite").parquet(_batch_path(marks, batch_id))
+            loaded = flagged.agg(F.max("ingested_at").alias("loaded"), F.max("__event").alias("newest"),
+                                 F.max_by("__before", "ingested_at").alias("newest_before"))
+            if mark is not None:
+                known = F.lit(mark["loaded"]).cast(batch.schema["ingested_at"].dataType)
+                loaded = loaded.select(
+                    F.greatest("loaded", known).alias("loaded"), F.greatest("newest", F.lit(mark["newest"]).cast("date")).alias("newest"),
+                    F.when(F.col("loaded") >= known, F.col("newest_before")).otherwise(
+                        F.greatest("newest", F.lit(mark["newest_before"]).cast("date"))).alias("newest_before"))
+            loaded.write.mode("overwrite").parquet(_batch_path(marks, batch_id))
         finally:
             flagged.unpersist()
 
@@ -228,19 +212,11 @@ def start_late_rows(raw: DataFrame, output: str, checkpoint: str,
     return _trigger(writer, trigger).start()
 
 
-def _newest_before(spark: SparkSession, marks: str, batch_id: int):
-    """Newest event date of all batches before ``batch_id``.
-
-    Each batch records the running maximum, so the previous batch's record is
-    enough; the other records are scanned only if that one is missing.
-    """
-    if batch_id == 0:
-        return None
-    try:
-        return spark.read.parquet(_batch_path(marks, batch_id - 1)).first()[0]
-    except AnalysisException:
-        earlier = _earlier_batches(spark, marks, batch_id)
-        return earlier.agg(F.max("newest")).first()[0] if earlier is not None else None
+def _last_mark(spark: SparkSession, marks: str, batch_id: int) -> Mapping[str, Any] | None:
+    """The record of the newest batch before ``batch_id``; each one covers all before it."""
+    earlier = _earlier_batches(spark, marks, batch_id, keep_batch=True)
+    row = earlier.orderBy(F.desc("batch")).first() if earlier is not None else None
+    return row.asDict() if row is not None and row.loaded is not None else None
 
 
 def late_row_counts(spark: SparkSession, output: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Column-name cleaning: the Python and Spark forms agree and are idempotent."""
+"""Column-name cleaning."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tabfit.functions.names import clean_name, clean_name_expr
+from tabfit.functions.names import clean_name_expr, clean_names
 from tabfit.operators.cleaning import ColumnNameError, name_problems, sanitize_columns
 
 CASES = [("Host Name", "Host_Name"), ("check-in/out", "check_in_out"), ("B&B", "BandB"),
@@ -14,22 +14,21 @@ CASES = [("Host Name", "Host_Name"), ("check-in/out", "check_in_out"), ("B&B", "
          ("rate 😀", "rate_"), ("a²b", "ab")]
 
 
-@pytest.mark.parametrize("raw,clean", CASES)
-def test_clean_name(raw, clean):
-    assert clean_name(raw) == clean
+def test_clean_names(spark):
+    assert clean_names(spark, [r for r, _ in CASES]) == [c for _, c in CASES]
 
 
-def test_spark_expression_matches_python(spark):
+def test_expression_cleans_a_column(spark):
     df = spark.createDataFrame([(r,) for r, _ in CASES], "raw string")
     got = [r[0] for r in df.select(clean_name_expr("raw")).collect()]
     assert got == [c for _, c in CASES]
 
 
-@settings(max_examples=200, deadline=None)
-@given(st.text(max_size=20))
-def test_cleaning_is_idempotent(name):
-    once = clean_name(name)
-    assert clean_name(once) == once
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.text(max_size=20), max_size=50))
+def test_cleaning_is_idempotent(spark, names):
+    once = clean_names(spark, names)
+    assert clean_names(spark, once) == once
 
 
 def test_sanitize_columns_renames(spark):
@@ -39,7 +38,7 @@ def test_sanitize_columns_renames(spark):
 
 @pytest.mark.parametrize("names", [["a b", "A-b"], ["%", "x"], ["x", "x "[:1]]])
 def test_sanitize_columns_rejects_bad_names(spark, names):
-    assert name_problems(names)
+    assert name_problems(names, clean_names(spark, names))
     df = spark.createDataFrame([tuple(range(len(names)))], ", ".join(f"c{i} int" for i in range(len(names))))
     with pytest.raises(ColumnNameError):
         sanitize_columns(df.toDF(*names))
