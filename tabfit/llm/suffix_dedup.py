@@ -92,7 +92,7 @@ def find_segments(raw: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
 
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first, end, raw, ends in text_blocks(batch.column(1), 1 << 20):
+        for first, end, raw, ends in text_blocks(batch.column(1), 1 << 19):
             text_of, start, size, anchor, content, loop = find_segments(raw, ends)
             ids = batch.column(0)[first:end].to_numpy()[text_of]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (anchor.view(np.int64), content.view(np.int64), ids, start.astype(np.int32), np.where(loop, -size, size).astype(np.int32))],
@@ -185,7 +185,7 @@ def longest_previous(position: np.ndarray, common: np.ndarray, enough: int) -> n
 
 def _suffix_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Starts whose window occurs earlier, from rows (anchor, doc_id, start, segment) sorted by anchor."""
-    for block in key_blocks(batches, 8192):
+    for block in key_blocks(batches, 4096):
         segments = block["segment"].to_pylist()
         raw = np.frombuffer(b"".join(segments), np.uint8)
         sizes = np.fromiter(map(len, segments), np.int64, len(segments))
