@@ -1,6 +1,6 @@
 """Count the tokens of each document in flat token files that have no index.
 
-A token file holds the ids of its documents one after another, as little-endian 32-bit numbers, each document closed by an
+A token file holds the ids of its documents one after another, as little-endian numbers of 16 or 32 bits, each document closed by an
 end-of-document id. Files are cut into blocks that are searched for this id in parallel. A document may reach over
 several blocks; running totals over a file's blocks tell each of them how many tokens precede it and where the last
 document before it ended.
@@ -17,29 +17,29 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 BLOCK_TOKENS = 1 << 20
 
 
-def _find_ends(end_id: int):
+def _find_ends(end_id: int, width: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 raw = batch.column(2)[row].as_buffer()
-                ids = np.frombuffer(raw, "<u4", len(raw) // 4)
+                ids = np.frombuffer(raw, f"<u{width}")
                 ends = np.flatnonzero(ids == end_id)
                 yield pa.RecordBatch.from_arrays([batch.column(0)[row : row + 1], batch.column(1)[row : row + 1], pa.array([len(ids)], pa.int64()), pa.array([ends], pa.list_(pa.int64()))], ["file", "block", "tokens", "ends"])
 
     return find
 
 
-def token_counts(spark: SparkSession, folder: str, end_id: int, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+def token_counts(spark: SparkSession, folder: str, end_id: int, width: int = 4, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
     """``file``, ``document`` (from 0), ``start``, ``n_tokens`` (without the end id) and ``complete`` of every document in a folder's files.
 
-    Tokens after the last end id of a file are a document that is not complete. An empty file has no rows, and bytes
+    ``width`` is the number of bytes of an id. Tokens after the last end id of a file are a document that is not complete. An empty file has no rows, and bytes
     beyond the last whole id are not read. One task loads one file at a time, so files should be of the size of a
     block of the storage, not of hundreds of megabytes.
     """
-    size = 4 * block_tokens
-    files = spark.read.format("binaryFile").load(folder).select(F.element_at(F.split("path", "/"), -1).alias("file"), "content", F.expr("length div 4 * 4").alias("bytes")).where("bytes > 0")
+    size = width * block_tokens
+    files = spark.read.format("binaryFile").load(folder).select(F.element_at(F.split("path", "/"), -1).alias("file"), "content", F.expr(f"length div {width} * {width}").alias("bytes")).where("bytes > 0")
     blocks = files.select("file", F.posexplode(F.expr(f"transform(sequence(0, (bytes - 1) div {size}), i -> substring(content, int(i * {size} + 1), {size}))")).alias("block", "content"))
-    found = blocks.repartition("file", "block").mapInArrow(_find_ends(end_id), "file string, block int, tokens long, ends array<long>")
+    found = blocks.mapInArrow(_find_ends(end_id, width), "file string, block int, tokens long, ends array<long>")
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     placed = found.withColumn("offset", F.coalesce(F.sum("tokens").over(before), F.lit(0))).withColumn("documents", F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)))
     stitched = (placed.withColumn("after_last", F.col("offset") + F.array_max("ends") + 1).withColumn("open_from", F.coalesce(F.max("after_last").over(before), F.lit(0)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 
 import numpy as np
@@ -63,15 +64,17 @@ def test_token_files(spark, scratch):
     for name in ("a", "b", "c"):
         ids = rng.choice([5, 6, 7, 9], 400 if name != "c" else 0, p=[0.45, 0.4, 0.05, 0.1])
         ids[100:150] = 5  # one document over several blocks
-        ids.astype("<u4").tofile(f"{scratch}/{name}.bin")
+        for width in (2, 4):
+            os.makedirs(f"{scratch}/{width}", exist_ok=True)
+            ids.astype(f"<u{width}").tofile(f"{scratch}/{width}/{name}.bin")
         start = 0
         for k, end in enumerate(np.flatnonzero(ids == 9)):
             expected.add((f"{name}.bin", k, start, int(end) - start, True))
             start = int(end) + 1
         if start < len(ids):
             expected.add((f"{name}.bin", int((ids == 9).sum()), start, len(ids) - start, False))
-    for block in (7, 16, 1000):
-        assert {tuple(r) for r in token_counts(spark, scratch, 9, block).collect()} == expected
+    for width, block in ((4, 7), (2, 16), (4, 1000)):
+        assert {tuple(r) for r in token_counts(spark, f"{scratch}/{width}", 9, width, block).collect()} == expected
 
 
 def test_url_lists_in_time(spark):
