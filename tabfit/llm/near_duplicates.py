@@ -8,8 +8,11 @@ each time, and such a pair meets in at least one index.
 
 Links only serve to group documents, so no group ever lists all its pairs. Each index entry yields a spanning
 forest of its documents under the signature threshold; the groups that these links form hold every pair that can
-be similar. Within such a group the links are then confirmed on the full sets, again as a spanning forest. An entry or group
-of more than ``PART`` documents is cut into parts, and every two parts meet in a task of their own.
+be similar. Within such a group the links are then confirmed on the full sets, again as a spanning forest.
+
+An entry or group of more than ``PART`` documents is compared in parts, which some members from all over the group join. This
+links nearly all that belongs together, at a cost that grows with the group and not with its square. Whatever is still apart
+from the group's largest class then meets every other part, so no link is lost.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ from tabfit.llm.texts import find_words, hash_windows, hash_words, key_groups, k
 
 WORDS = 5
 PART = 512
+SHARED = 64  # about so many members of a large group join each of its parts
 VALUES, CHUNK, MOST_ERRORS = 64, 4, 31
 _FACTORS = np.random.default_rng(64).integers(1, 2**63, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -105,11 +109,44 @@ def spanning_links(n: int, similar: Callable[[int, np.ndarray], np.ndarray]) ->
     return links
 
 
-def _in_parts(members: DataFrame, key: str, size: str) -> DataFrame:
-    """Repeat the members of large groups so that any two parts of a group share a ``task`` key; sorted by it."""
-    part, parts = F.pmod(F.xxhash64("id"), F.col("parts")), F.ceil(F.col(size) / PART)
-    return (members.withColumn("parts", parts).withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-            .withColumn("task", F.xxhash64(key, F.least("part", "other"), F.greatest("part", "other"))).drop("parts", "part", "other"))
+def _parts_of_groups(members: DataFrame) -> DataFrame:
+    """``task`` and ``id``: every member in one part of its group, and about ``SHARED`` of a large group in all of its parts."""
+    parts = F.ceil(F.col("n") / PART)
+    everywhere = (parts > 1) & (F.pmod(F.xxhash64("id", F.lit(1)), F.col("n")) < SHARED)
+    part = F.when(everywhere, F.sequence(F.lit(0).cast("long"), parts - 1)).otherwise(F.array(F.pmod(F.xxhash64("id"), parts)))
+    return members.select("group", "id", F.explode(part).alias("part")).select(F.xxhash64("group", "part").alias("task"), "id")
+
+
+def _parts_still_apart(members: DataFrame, found: DataFrame) -> DataFrame:
+    """``task`` and ``id`` that bring together what large groups hold outside their largest class, with each other and with that class."""
+    large = members.where(F.col("n") > PART).join(found.hint("merge"), "id", "left").select("group", "id", F.coalesce("component", "id").alias("class"))
+    sizes = large.groupBy("group", "class").agg(F.count("*").alias("size"))
+    split = sizes.groupBy("group").agg(F.max(F.struct("size", "class")).alias("main"), F.sum("size").alias("n")).where("main.size < n")
+    upto = lambda size: F.sequence(F.lit(0).cast("long"), F.ceil(size / PART) - 1)
+    rest, main = F.col("n") - F.col("main.size"), F.col("main.size")
+    own = lambda size: F.pmod(F.xxhash64("id"), F.ceil(size / PART))
+    pair = lambda kind, a, b: F.struct(F.lit(kind).alias("kind"), a.alias("a"), b.alias("b"))
+    with_rest = F.transform(upto(rest), lambda i: pair("main", i, own(main)))
+    with_all = F.concat(F.transform(upto(main), lambda i: pair("main", own(rest), i)), F.transform(upto(rest), lambda i: pair("rest", F.least(i, own(rest)), F.greatest(i, own(rest)))))
+    met = large.join(split, "group").select("group", "id", F.explode(F.when(F.col("class") == F.col("main.class"), with_rest).otherwise(with_all)).alias("pair"))
+    return met.select(F.xxhash64("group", "pair").alias("task"), "id")
+
+
+def _link_groups(members: DataFrame, values: DataFrame, compare: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
+    """``id`` and ``component`` of everything that ``compare`` links to another member of its group.
+
+    ``members`` has ``group``, ``id`` and ``n`` (the group's size), ``values`` the ``value`` to compare of each ``id``.
+    """
+
+    def links(tasks: DataFrame) -> DataFrame:
+        return tasks.join(values.hint("merge"), "id").select("task", "id", "value").repartition("task").sortWithinPartitions("task").mapInArrow(compare, "a long, b long")
+
+    members = stored(members, "members")
+    found = stored(connected_components(links(_parts_of_groups(members))), "groups")
+    apart = stored(_parts_still_apart(members, found), "still_apart")
+    if apart.isEmpty():
+        return found
+    return stored(connected_components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).union(links(apart))), "groups")
 
 
 def _forest_by_signature(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,17 +208,13 @@ def link_documents(documents: DataFrame, percent: int = 75) -> DataFrame:
     """
     signed = stored(signatures(documents), "signatures")
     classes = stored(signed.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature")), "classes")
-    keys = classes.select("id", F.explode(index_keys()).alias("key"))
-    shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    entries = _in_parts(keys.join(shared.hint("merge"), "key"), "key", "n").select("task", "id").join(classes.select("id", "signature"), "id")
-    near = entries.select("task", "id", "signature").repartition("task").sortWithinPartitions("task").mapInArrow(_forest_by_signature, "a long, b long")
-    groups = stored(connected_components(near), "groups")
-
-    sizes = groups.groupBy("component").agg(F.count("*").alias("n"))
-    members = keyed_texts(documents).withColumnRenamed("doc_id", "id").join(groups.join(sizes, "component").hint("merge"), "id")
-    confirmed = (_in_parts(members, "component", "n").select("task", "id", "text").repartition("task").sortWithinPartitions("task")
-                 .mapInArrow(_forest_by_sets(percent), "a long, b long"))
-    linked = classes.select("set_a", "set_b", "n_shingles", "id").join(connected_components(confirmed), "id", "left")
+    keys = classes.select("id", F.explode(index_keys()).alias("group"))
+    shared = keys.groupBy("group").agg(F.count("*").alias("n")).where("n > 1")
+    near = _link_groups(keys.join(shared.hint("merge"), "group"), classes.select("id", F.col("signature").alias("value")), _forest_by_signature)
+    sizes = near.groupBy("component").agg(F.count("*").alias("n"))
+    members = near.join(sizes.hint("merge"), "component").select(F.col("component").alias("group"), "id", "n")
+    confirmed = _link_groups(members, keyed_texts(documents).toDF("id", "value"), _forest_by_sets(percent))
+    linked = classes.select("set_a", "set_b", "n_shingles", "id").join(confirmed, "id", "left")
     component = F.coalesce("component", "id", "doc_id")
     return (signed.drop("signature").join(linked, ["set_a", "set_b", "n_shingles"], "left")
             .select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")))

@@ -93,8 +93,10 @@ def test_near_duplicates(documents, rows, monkeypatch):
                     label[b], changed = label[a], True
     expected = {(i, len(s), label[i], label[i] == i) for i, s in sets.items()}
     assert {tuple(r) for r in near_duplicates.link_documents(documents).collect()} == expected
-    monkeypatch.setattr(near_duplicates, "PART", 4)  # groups are cut into parts that meet in pairs
-    assert {tuple(r) for r in near_duplicates.link_documents(documents).collect()} == expected
+    monkeypatch.setattr(near_duplicates, "PART", 4)  # groups are compared in parts
+    for everywhere in (0, 2):  # without shared members, later parts must find every link
+        monkeypatch.setattr(near_duplicates, "SHARED", everywhere)
+        assert {tuple(r) for r in near_duplicates.link_documents(documents).collect()} == expected
 
 
 def test_line_quality_counts(documents, rows):
