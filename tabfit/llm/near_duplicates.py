@@ -138,15 +138,16 @@ def _link_groups(members: DataFrame, values: DataFrame, compare: Callable[[Itera
     ``members`` has ``group``, ``id`` and ``n`` (the group's size), ``values`` the ``value`` to compare of each ``id``.
     """
 
-    def links(tasks: DataFrame) -> DataFrame:
-        return tasks.join(values.hint("merge"), "id").select("task", "id", "value").repartition("task").sortWithinPartitions("task").mapInArrow(compare, "a long, b long")
+    def links(tasks: DataFrame, values: DataFrame) -> DataFrame:
+        return tasks.join(values, "id").select("task", "id", "value").repartition("task").sortWithinPartitions("task").mapInArrow(compare, "a long, b long")
 
     members = stored(members, "members")
-    found = stored(connected_components(links(_parts_of_groups(members))), "groups")
+    found = stored(connected_components(links(_parts_of_groups(members), values.hint("merge"))), "groups")
     apart = stored(_parts_still_apart(members, found), "still_apart")
     if apart.isEmpty():
         return found
-    return stored(connected_components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).union(links(apart))), "groups")
+    # Mostly few rows: Spark then sends them to the values, and no text of another document is shuffled again.
+    return stored(connected_components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).union(links(apart, values))), "groups")
 
 
 def _forest_by_signature(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
