@@ -11,17 +11,22 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tabfit.operators.metrics import actual_vs_predicted, regression_metrics
 from tabfit.operators.models import fit_model, model_coefficients, predict
+from tabfit.operators.moments import Moments, grouped_moments
 from tabfit.operators.sampling import assign_folds, limit_rows
 from tabfit.operators.selection import (
     Candidate,
+    CandidateScore,
     candidates_for,
     Selection,
     _run_all,
@@ -30,6 +35,7 @@ from tabfit.operators.selection import (
     grid_rows,
     in_grid_order,
     leaderboard,
+    pick_best,
     select_model,
 )
 from tabfit.plans.features import FOLD_V_SQL, MODEL_ROWS_SQL, SPLIT_U_SQL, feature_model_rows, features_table, train_test
@@ -374,6 +380,22 @@ def price_model_limited_run(spark: SparkSession, tables_dir: str, n: int | None
 
 # --- selection per group ---------------------------------------------------------------------------
 
+def exact_penalty(candidate: Candidate) -> float | None:
+    """Ridge penalty of a candidate that is plain or ridge least squares; ``None`` for any other model."""
+    params = candidate.param_map()
+    penalty, lasso_share = params.pop("regParam", 0.0), params.pop("elasticNetParam", 0.0)
+    linear = candidate.family in ("LinearRegression", "GeneralizedLinearRegression")
+    return penalty if linear and not params and (penalty == 0 or lasso_share == 0) else None
+
+
+def numeric_terms(rows: DataFrame, formula: str) -> tuple[str, list[str]] | None:
+    """Label and features of a formula that only adds up numeric columns; ``None`` for any other formula."""
+    label, _, terms = (part.strip() for part in formula.partition("~"))
+    features = [term.strip() for term in terms.split("+")]
+    numeric = {f.name for f in rows.schema if isinstance(f.dataType, NumericType)}
+    return (label, features) if numeric.issuperset([label, *features]) else None
+
+
 def select_by_group(spark: SparkSession, rows: DataFrame, group: str, candidates: list[Candidate],
                     key: str = KEY, formula: str = TWO_FEATURES, min_fold_rows: int = 10,
                     parallelism: int = 8, work_dir: str | None = None) -> DataFrame:
@@ -381,9 +403,11 @@ def select_by_group(spark: SparkSession, rows: DataFrame, group: str, candidates
 
     The train rows (with their folds) and test rows are written once,
     partitioned by ``group``, under ``work_dir`` (a fresh folder in the shared
-    work area by default). Each group with at least ``min_fold_rows`` training
-    rows in every fold then reads only its own partition, is selected with its
-    own distributed fits (cached for the duration) and scored on its test rows.
+    work area by default). Least-squares and ridge candidates of all groups are
+    fitted and scored from the moments of each group and fold, in a fixed number
+    of jobs. For other candidates, such as trees, each group with at least
+    ``min_fold_rows`` training rows in every fold reads its own partition and
+    runs its own distributed fits.
     Returns ``group, family, params, cv_r2, test_r2, test_rows`` (test_r2 NULL
     below 2 test rows).
     """
@@ -401,17 +425,39 @@ def select_by_group(spark: SparkSession, rows: DataFrame, group: str, candidates
     ok = F.least(*[F.col(str(k)) for k in range(FOLDS)]) >= min_fold_rows
     groups = [r[group] for r in sizes.where(ok).orderBy(group).collect()]
 
+    terms = numeric_terms(rows, formula)
+    penalties = {c: exact_penalty(c) for c in candidates if terms and exact_penalty(c) is not None}
+    fitted_alone = [c for c in candidates if c not in penalties]
+    folds = grouped_moments(stored_train, *terms, [group, "__fold"]) if penalties else {}
+    held_out = grouped_moments(stored_test, *terms, [group]) if penalties else {}
+
+    def moments_without(value, fold: int | None = None) -> Moments:
+        return reduce(add, [folds[value, k] for k in range(FOLDS) if k != fold])
+
     def run(value):
-        mine = stored_train.where(F.col(group) == value)
+        scores = [CandidateScore(c, [folds[value, k].score(moments_without(value, k).fit(penalty)) for k in range(FOLDS)])
+                  for c, penalty in penalties.items()]
+        mine = stored_train.where(F.col(group) == value).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            sel = select_model(mine, formula, candidates, FOLDS, "r2", SPLIT_SEED, fold_col="__fold",
-                               parallelism=4, nan_policy="skip")
-        except ValueError:
-            log.warning("no candidate has a defined cross-validated R² for %s = %s", group, value)
-            return (value, None, None, None, None, None)
-        m = regression_metrics(predict(sel.model, stored_test.where(F.col(group) == value))).first()
-        r2 = m["r2"] if m["rows"] >= 2 else None
-        return (value, sel.best.family, sel.best.params_text, sel.best_score, r2, m["rows"])
+            if fitted_alone:
+                scores += cross_validate(mine, formula, fitted_alone, FOLDS, SPLIT_SEED, fold_col="__fold",
+                                         parallelism=4, persist=False)
+            try:
+                best = pick_best(scores, "r2", nan_policy="skip")
+            except ValueError:
+                log.warning("no candidate has a defined cross-validated R² for %s = %s", group, value)
+                return (value, None, None, None, None, None)
+            if best not in penalties:
+                model = fit_model(mine, formula, best.family, best.param_map(), SPLIT_SEED)
+                m = regression_metrics(predict(model, stored_test.where(F.col(group) == value))).first().asDict()
+            elif (value,) in held_out:
+                m = held_out[value,].score(moments_without(value).fit(penalties[best]))
+            else:
+                m = {"rows": 0, "r2": None}
+        finally:
+            mine.unpersist()
+        cv_r2 = next(s.mean("r2") for s in scores if s.candidate == best)
+        return (value, best.family, best.params_text, cv_r2, m["r2"] if m["rows"] >= 2 else None, m["rows"])
 
     out = _run_all(run, groups, parallelism)
     return spark.createDataFrame(out, f"{group} string, family string, params string, cv_r2 double, "

@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabfit.operators.selection import grid_from_dict
+from tabfit.operators.metrics import regression_metrics
+from tabfit.operators.models import predict
+from tabfit.operators.selection import grid_from_dict, select_model
 from tabfit.plans import scrapes, selection_jobs
 from tabfit.plans.features import feature_model_rows, features_table, train_test
 from tabfit.plans.listings import prepare_listings
@@ -49,6 +51,18 @@ def test_selection_per_group_needs_enough_rows(spark, sf001):
     assert counts and all(counts[t] == per_type[t] for t in counts)
 
 
+def test_selection_per_group_equals_one_selection_of_its_rows(spark, sf001):
+    rows = feature_model_rows(features_table(spark, sf001))
+    candidates = grid_from_dict({"LinearRegression": {"regParam": [200.0]}, "GeneralizedLinearRegression": {"regParam": [0.5]}})
+    out = {r.room_type: r for r in selection_jobs.select_by_group(spark, rows, "room_type", candidates).collect()}
+    train, test = (part.where("room_type = 'Private room'") for part in train_test(rows))
+    alone = select_model(train, selection_jobs.TWO_FEATURES, candidates, key="feature_id")
+    score = regression_metrics(predict(alone.model, test)).first()
+    mine = out["Private room"]
+    assert (mine.family, mine.params, mine.test_rows) == (alone.best.family, alone.best.params_text, score["rows"])
+    assert (mine.cv_r2, mine.test_r2) == pytest.approx((alone.best_score, score.r2), rel=1e-3, abs=1e-6)
+
+
 def test_cleaning_job_replaces_its_table(spark, sf001, scratch):
     first = scrapes.prepare_listings_job(spark, sf001, output=scratch + "/t").count()
     second = scrapes.prepare_listings_job(spark, sf001, output=scratch + "/t").count()
