@@ -20,6 +20,9 @@ from tabfit.llm.texts import find_words, hash_windows, hash_words, keep_rows, ke
 SCHEMA = ("doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
           "base_failed boolean, n_lines long, n_content_lines long, content_share double, kept boolean")
 
+#: A line with more words than this speaks no more for content.
+LONG_LINE = 20
+
 _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[[ord(c) for c in "#*$%&|<>"]] = True
 _UPPER = np.zeros(256, bool)
@@ -33,7 +36,9 @@ class LineModel:
     """Weights of the line labeller; positive values speak for content.
 
     ``weights`` follow the features of ``line_features``: constant, symbols per word, share of capital
-    letters, an earlier equal line, sentence punctuation, and length in words (log scale).
+    letters, an earlier equal line, sentence punctuation, and length in words (log scale, up to ``LONG_LINE``
+    words). Symbols beyond one in four words count seven times, so that single words between separators are
+    boilerplate at any length of the line, also between ordinary lines.
     ``same`` is the score for two neighbouring lines with one label. ``min_share`` is the
     smallest share of words in content lines that a kept document has.
     """
@@ -129,8 +134,9 @@ def _score_block(raw: np.ndarray, ends: np.ndarray, model: LineModel) -> list[np
             total = np.concatenate([[0], np.cumsum(mask)])
             return total[hi] - total[lo]
 
-        features = np.stack([np.ones(len(filled)), np.minimum(per_line(_SYMBOLS[raw]) / words_in, 2.0), per_line(_UPPER[raw]) / np.maximum(hi - lo, 1),
-                             again, per_line(_STOPS[raw]) > 0, np.log1p(words_in)], axis=1)
+        symbols = per_line(_SYMBOLS[raw]) / words_in
+        features = np.stack([np.ones(len(filled)), np.minimum(symbols + 6 * np.maximum(symbols - 0.25, 0), 2.0), per_line(_UPPER[raw]) / np.maximum(hi - lo, 1),
+                             again, per_line(_STOPS[raw]) > 0, np.log1p(np.minimum(words_in, LONG_LINE))], axis=1)
         content = viterbi(features @ np.array(model.weights), np.bincount(line_text, minlength=n), model.same)
     else:
         again = content = np.zeros(0, bool)

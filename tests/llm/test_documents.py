@@ -114,6 +114,15 @@ def test_line_quality_counts(documents, rows):
     assert kept.schema == documents.schema and {r.doc_id for r in kept.collect()} == {i for i, r in got.items() if r.kept}
 
 
+def test_menu_lines_are_boilerplate_at_any_length(spark):
+    prose = ["The ferry leaves the old harbour at nine and returns before dark.", "Bring a coat, since the deck is cold in spring."]
+    menu = lambda items, words: " | ".join(" ".join(f"item{i}{'abc'[k]}" for k in range(words)) for i in range(items)) + "."
+    menus = [menu(items, words) for items, words in ((3, 1), (6, 1), (15, 1), (50, 1), (400, 1), (50, 2), (400, 2))]
+    texts = menus + [f"{prose[0]}\n{x}\n{prose[1]}" for x in menus] + ["\n".join(prose), " ".join(f"word{i}" for i in range(400)) + ".", f"{prose[0]}\n* warm coat and gloves\n* bread for the birds\n{prose[1]}"]
+    got = [r.n_lines - r.n_content_lines for r in line_rules.line_quality(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()]
+    assert got == [1] * 2 * len(menus) + [0, 0, 0]
+
+
 def test_viterbi_finds_the_best_labelling():
     rng = np.random.default_rng(0)
     lengths = np.array([3, 0, 1, 7, 5])
