@@ -72,8 +72,9 @@ def cluster(vectors: np.ndarray, k: int, steps: int = 10, least: float = 0.08) -
 def fit_language_model(labelled: DataFrame, centroids: int = 4, sample: int = 1000) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of ``labelled``; rows without a text or language are left out.
 
-    Document frequencies cover every row. The centroids of a language come from about ``sample`` of its documents,
-    chosen by a hash of the text, so neither memory nor time of the clustering grows with the table.
+    Document frequencies cover every row. The centroids of a language come from about ``sample`` of its different texts,
+    chosen by a hash, each taken once, so neither memory nor time of the clustering grows with the table or with the
+    copies of a text.
     """
     rows = labelled.select("text", "lang").where("text is not null and lang is not null")
 
@@ -89,11 +90,11 @@ def fit_language_model(labelled: DataFrame, centroids: int = 4, sample: int = 10
     texts = found.get(-1, 0)
     idf = np.log((1 + texts) / (1 + np.array([found.get(i, 0) for i in range(1 << BITS)]))).astype(np.float32) + np.float32(0.1)
 
-    sizes = {row.lang: row.n for row in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    sizes = {row.lang: row.n for row in rows.groupBy("lang").agg(F.approx_count_distinct("text").alias("n")).collect()}
     if not sizes:
         return LanguageModel(idf, [], np.zeros((0, 1 << BITS), np.float32))
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample / n))])
-    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.element_at(share, F.col("lang")) * 1_000_000)
+    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 50)) < F.element_at(share, F.col("lang")) * (1 << 50)).distinct()
 
     def embed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -37,6 +37,13 @@ def test_language_model(spark):
     assert {r.lang_pred for r in predict_language(documents, unknown).collect()} == {"und"} and keep_known_languages(documents, unknown).count() == len(tests)
 
 
+def test_copies_of_a_text_count_once_for_its_language(spark):
+    common, few = _sentences("the an of re st", 40, 5), _sentences("ich sch en ung ü", 3, 6)
+    train = spark.createDataFrame([(t, "xa") for t in common] + [(t, "xb") for t in few + few[:1] * 400], "text string, lang string")
+    assert fit_language_model(train).languages.count("xb") == 3
+    assert fit_language_model(train, sample=5).languages.count("xb") == 3
+
+
 def test_quality_model(spark):
     good, poor = _sentences("the an of re st", 300, 3), [t.replace(" ", "$$ ").upper() for t in _sentences("the an of re st", 100, 4)]
     texts = [(i, t, int(i < 300)) for i, t in enumerate(good + poor)]
