@@ -84,6 +84,17 @@ def test_token_files(spark, scratch):
         assert {tuple(r) for r in token_counts(spark, f"{scratch}/{width}", 9, width, block).collect()} == expected
 
 
+def test_token_file_of_more_than_two_gigabytes(spark, scratch):
+    ends = [10, 300_000_000, 549_999_998]
+    with open(f"{scratch}/large file.bin", "wb") as file:  # almost all of it is a hole that takes no disk
+        for at in ends:
+            file.seek(4 * at)
+            file.write((9).to_bytes(4, "little"))
+        file.truncate(4 * 550_000_000)
+    got = sorted(tuple(r)[1:] for r in token_counts(spark, scratch, 9).collect())
+    assert got == [(0, 0, 10, True), (1, 11, 299_999_989, True), (2, 300_000_001, 249_999_997, True), (3, 549_999_999, 1, False)]
+
+
 def test_url_lists_in_time(spark):
     day = lambda n: dt.datetime(2024, 1, 1) + dt.timedelta(days=n)
     entries = [("bad", "Example.com", day(10), True), ("bad", "example.com", day(50), False), ("bad", "example.com", day(50), False), ("bad", "example.com", day(90), True), ("ads", "a.example.com", day(0), True), ("ads", None, day(1), True)]
