@@ -21,7 +21,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class ChunkIds:
-    """Remembers the ids (little-endian 32-bit) of up to ``limit`` chunks; when full it starts anew."""
+    """Remembers the ids (little-endian 32-bit) of up to ``limit`` chunks; when full it starts anew. Chunks over ``LONGEST`` characters are encoded each time."""
+
+    LONGEST = 100
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 400_000):
         self._encode, self._limit, self._known = encode, limit, {}
@@ -34,7 +36,11 @@ class ChunkIds:
             new = list(set().union(*texts))
         self._known.update(zip(new, self._encode(new)))
         find = self._known.__getitem__
-        return [b"".join(map(find, chunks)) for chunks in texts]
+        out = [b"".join(map(find, chunks)) for chunks in texts]
+        for chunk in new:
+            if len(chunk) > self.LONGEST:
+                del self._known[chunk]
+        return out
 
 
 _CHUNK = re.compile(r" ?[^ ]+")
