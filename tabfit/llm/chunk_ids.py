@@ -49,12 +49,11 @@ _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 
 
 @lru_cache(maxsize=1)
-def byte_pair_encoder(folder: str | None) -> Callable[[list[str]], list[bytes]]:
-    """Encode texts with the 50k byte-pair vocabulary, without special tokens.
+def byte_pair_chunks(folder: str | None) -> Callable[[list[str]], list[bytes]]:
+    """Encode distinct chunks of text with the 50k byte-pair vocabulary, without special tokens.
 
-    This tokenizer starts a new word at each space before a visible character, so texts are cut there; a
-    text with another run of blanks is encoded whole. Latin text goes through the faster library for the same
-    vocabulary. Other scripts keep to the ``tokenizers`` library, whose Unicode tables decide where words end.
+    Latin text goes through the faster library for the same vocabulary. Other scripts keep to the ``tokenizers`` library, whose
+    Unicode tables decide where words end.
     """
     import tiktoken
     from tokenizers import Tokenizer
@@ -82,5 +81,15 @@ def byte_pair_encoder(folder: str | None) -> Callable[[list[str]], list[bytes]]:
             out[c] = np.array(full.encode(c, add_special_tokens=False).ids, "<u4").tobytes()
         return [out[c] for c in chunks]
 
-    known = ChunkIds(encode)
+    return encode
+
+
+@lru_cache(maxsize=1)
+def byte_pair_encoder(folder: str | None) -> Callable[[list[str]], list[bytes]]:
+    """Encode texts with the 50k byte-pair vocabulary, without special tokens.
+
+    This tokenizer starts a new word at each space before a visible character, so texts are cut there; a
+    text with another run of blanks is encoded whole.
+    """
+    known = ChunkIds(byte_pair_chunks(folder))
     return lambda texts: known.join([[t] if not t or _IRREGULAR.search(t) else _CHUNK.findall(t) for t in texts])

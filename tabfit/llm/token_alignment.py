@@ -16,20 +16,21 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from tabfit.llm.chunk_ids import byte_pair_encoder, tokenizer_file
+from tabfit.llm.chunk_ids import byte_pair_chunks, tokenizer_file
 from tabfit.llm.storage import stored
 from tabfit.llm.texts import keyed_texts, read_table
 
 #: Text encoded together, and text whose documents look up their pairs' counts together.
 PART_CHARACTERS, BLOCK_CHARACTERS = 1 << 20, 1 << 22
 #: How many chunks of text are remembered with their ids, and how many characters they may have.
-REMEMBERED, LONGEST_REMEMBERED = 300_000, 64
+REMEMBERED, LONGEST_REMEMBERED = 600_000, 64
 #: Neither tokenizer joins a visible character with a space after it.
 _CHUNK = re.compile(r"(?!\Z)\s*+(?:\S++[^\S ]\s*+)*+\S*+")
 
@@ -67,37 +68,43 @@ class Aligner:
         self.a, self.b = TokenBytes([first.get(i, b"") for i in range(max(first) + 1)]), TokenBytes(second)
         partner = {piece: i for i, piece in sorted(enumerate(second), key=lambda x: not library.is_byte(x[0])) if piece}
         self.same = np.array([partner.get(first.get(i), -1) for i in range(max(first) + 1)])
-        self._known: dict[str, tuple[bytes, bytes, int]] = {}
-        self._encode_a, self._library = byte_pair_encoder(folder), library
+        self._known: dict[str, bytes] = {}
+        self._encode_a, self._library = byte_pair_chunks(folder), library
 
-    def encode(self, chunks: list[str]) -> tuple[list[bytes], list[bytes], list[int]]:
-        """Ids of each chunk by A and by B, and its size in bytes. Short chunks are remembered, as words repeat."""
+    def encode(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all chunks by A, then by B, the number of each in every chunk, and the chunks' sizes in bytes. Short chunks are remembered, as words repeat."""
         new = [c for c in chunks if c not in self._known]
         if len(self._known) + len(new) > REMEMBERED:
             self._known, new = {}, chunks
         if new:
             second = self._library.encode([c[1:] for c in new], num_threads=1)  # the library adds the first space itself,
             second = [ids or [self._library.piece_to_id("▁")] for ids in second]  # but not to an empty text
-            self._known.update(zip(new, zip(self._encode_a(new), [np.array(ids, "<u4").tobytes() for ids in second], [len(c.encode()) for c in new])))
+            sizes = [len(c.encode()) for c in new]
+            self._known.update((c, pack(f"<3I{len(b)}I", len(a) // 4, len(b), size, *b) + a) for c, a, b, size in zip(new, self._encode_a(new), second, sizes))
         found = list(map(self._known.__getitem__, chunks))
         for chunk in new:
             if len(chunk) > LONGEST_REMEMBERED:
                 del self._known[chunk]
-        return tuple(map(list, zip(*found))) if found else ([], [], [])
+        numbers = np.frombuffer(b"".join(found), "<u4").astype(np.int64)
+        starts = np.cumsum([0, *map(len, found)])[:-1] // 4
+        n_a, n_b, sizes = (numbers[starts + i] for i in range(3))
+        return numbers[_ranges(starts + 3 + n_b, n_a)], numbers[_ranges(starts + 3, n_b)], n_a, n_b, sizes
 
 
-def _flat(ids: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """All ids in a row, and which text each comes from."""
-    return np.frombuffer(b"".join(ids), "<u4").astype(np.int64), np.repeat(np.arange(len(ids)), [len(x) // 4 for x in ids])
+@lru_cache(maxsize=1)
+def _digits() -> tuple[np.ndarray, np.ndarray]:
+    """Every number below 2**16 in decimal, right-aligned with room for a mark, and which of its places count."""
+    digits = (np.arange(1 << 16)[:, None] // 10 ** np.arange(4, -1, -1)) % 10
+    shown = np.maximum.accumulate(digits > 0, axis=1)
+    shown[:, -1] = True
+    return np.pad(digits + 48, ((0, 0), (0, 1))).astype(np.uint8), np.pad(shown, ((0, 0), (0, 1)), constant_values=True)
 
 
 def _decimal(numbers: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The numbers in decimal, each followed by its mark, as bytes; and where each mark stands."""
-    digits = (numbers[:, None] // 10 ** np.arange(5, -1, -1)) % 10
-    shown = np.maximum.accumulate(digits > 0, axis=1)
-    shown[:, -1] = True
-    rows = np.concatenate([digits.astype(np.uint8) + 48, marks[:, None]], axis=1)
-    shown = np.concatenate([shown, np.ones((len(rows), 1), bool)], axis=1)
+    digits, places = _digits()
+    rows, shown = digits[numbers], places[numbers]
+    rows[:, -1] = marks
     return rows[shown], np.cumsum(shown.sum(axis=1)) - 1
 
 
@@ -106,8 +113,8 @@ class ChunkGroups:
 
     def __init__(self, aligner: Aligner, chunks: list[str]):
         n = len(chunks)
-        ids_a, ids_b, sizes = aligner.encode(chunks)
-        (a, of_a), (b, of_b), sizes = _flat(ids_a), _flat(ids_b), np.array(sizes, np.int64)
+        a, b, n_a, n_b, sizes = aligner.encode(chunks)
+        of_a, of_b = np.repeat(np.arange(n), n_a), np.repeat(np.arange(n), n_b)
         size_a, size_b = (np.bincount(of, vocabulary.sizes[ids], n).astype(np.int64) for of, ids, vocabulary in ((of_a, a, aligner.a), (of_b, b, aligner.b)))
         self.sound = (size_a == sizes) & (size_b == sizes)
         text = np.frombuffer("".join(c for c, ok in zip(chunks, self.sound) if ok).encode(), np.uint8)
