@@ -7,7 +7,9 @@ non-ASCII letters are kept, and cleaning a clean name changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tabfit.functions.util import as_col
@@ -27,8 +29,11 @@ def clean_name_expr(col: Column | str) -> Column:
     return F.regexp_replace(c, NAME_DROP_PATTERN, "")
 
 
-def clean_names(spark: SparkSession, names: list[str]) -> list[str]:
-    """Clean the names of a table's columns by the same expression."""
-    if not names:
-        return []
-    return list(spark.range(1).select(*[clean_name_expr(F.lit(n)).alias(str(i)) for i, n in enumerate(names)]).first())
+def clean_names(names: Iterable[str]) -> list[str]:
+    """Clean the names of a table's columns by the same rules, without a Spark job."""
+    cleaned = []
+    for name in names:
+        for old, new in NAME_REPLACEMENTS:
+            name = name.replace(old, new)
+        cleaned.append("".join(c for c in name if c == "_" or c.isalpha() or c.isdecimal()))
+    return cleaned

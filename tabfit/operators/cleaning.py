@@ -40,7 +40,7 @@ def sanitize_columns(df: DataFrame) -> DataFrame:
     Raises :class:`ColumnNameError` naming the columns whose clean names are
     empty or clash without regard to case. Only metadata changes.
     """
-    cleaned = clean_names(df.sparkSession, df.columns)
+    cleaned = clean_names(df.columns)
     problems = name_problems(df.columns, cleaned)
     if problems:
         raise ColumnNameError("; ".join(problems))

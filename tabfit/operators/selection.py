@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 import math
+import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -187,6 +188,12 @@ class Selection:
         return self.score_of(self.best)
 
 
+def formula_columns(df: DataFrame, formula: str) -> list[str]:
+    """Columns of ``df`` that a formula names; all of them if it has a ``.`` term."""
+    named = {n.strip("`") for n in re.findall(r"`[^`]+`|[^\s~+\-:*^()`]+", formula)}
+    return [c for c in df.columns if c in named or "." in named]
+
+
 def cross_validate(df: DataFrame, formula: str, candidates: Sequence[Candidate], folds: int = 2,
                    seed: int = 24, key: str | None = None, fold_col: str | None = None,
                    parallelism: int = 8, persist: bool = True) -> list[CandidateScore]:
@@ -204,6 +211,7 @@ def cross_validate(df: DataFrame, formula: str, candidates: Sequence[Candidate],
             raise ValueError("cross-validation needs a row key or a fold column")
         df = assign_folds(df, folds, seed, key, name="__fold")
         fold_col = "__fold"
+    df = df.select(*{c: None for c in [*formula_columns(df, formula), fold_col]})  # nothing else is cached
     data = df.persist(StorageLevel.MEMORY_AND_DISK) if persist else df
     try:
         prepared = {}
@@ -291,6 +299,7 @@ def select_model(df: DataFrame, formula: str, candidates: Sequence[Candidate] |
             raise ValueError("model selection needs a row key or a fold column")
         df = assign_folds(df, folds, seed, key, name="__fold")
         fold_col = "__fold"
+    df = df.select(*{c: None for c in [*formula_columns(df, formula), fold_col]})  # nothing else is cached
     data = df.persist(StorageLevel.MEMORY_AND_DISK) if persist else df
     try:
         scores = cross_validate(data, formula, candidates, folds, seed, fold_col=fold_col,

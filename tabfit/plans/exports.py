@@ -8,6 +8,8 @@ through the driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tabfit.functions.parsers import parse_money, parse_number
 from tabfit.operators.cleaning import sanitize_columns
 from tabfit.operators.profiling import table_shape
 from tabfit.plans.listings import prepare_listings
+from tabfit.plans.preset import MODEL_COLUMNS
 from tabfit.sources.csv import read_text_csv, write_text_files
 from tabfit.sources.tables import read_table
 from tabfit.sources.workspace import work_path
@@ -101,13 +104,14 @@ TABLE_SHAPE_SQL = _shape_sql()
 
 # --- CSV exports ----------------------------------------------------------------------------------
 
-def land_csv_files(spark: SparkSession, files: DataFrame, folder: str) -> DataFrame:
+def land_csv_files(spark: SparkSession, files: DataFrame, folder: str, expected: Sequence[str] = ()) -> DataFrame:
     """Write each export's text as one CSV file and read all of them as text records.
 
     Files are kept apart by their header line, so exports with columns in another
     order, or without some, are read by name; a column that a file lacks is NULL.
     Returns the records with clean column names and ``source_file`` (the
-    export's file name). Raises on empty or clashing clean names.
+    export's file name). Raises on empty, repeated or clashing names in any header. Without files
+    the result is empty and has the ``expected`` columns.
     """
     header = F.regexp_extract("content", "^[^\\r\\n]*", 0)
     keyed = files.select(F.md5(header).alias("header"), "file_id", F.base64(F.encode("file_name", "UTF-8")).alias("source_file"), "content")
@@ -120,6 +124,8 @@ def land_csv_files(spark: SparkSession, files: DataFrame, folder: str) -> DataFr
         renamed = same.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(data_cols, clean)],
                               F.decode(F.unbase64("source_file"), "UTF-8").alias("source_file"))
         records = renamed if records is None else records.unionByName(renamed, allowMissingColumns=True)
+    if records is None:
+        return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in [*expected, "source_file"]))
     return records
 
 
@@ -131,7 +137,7 @@ def prepare_listings_from_csv(spark: SparkSession, tables_dir: str, output: str
     """Model table built from the records of the raw CSV exports (written, replacing the table)."""
     folder = work_path(spark, "landing", "listing_csv", unique=True)
     output = output or work_path(spark, "tables", "model_table_from_csv")
-    records = land_csv_files(spark, _csv_files(spark, tables_dir), folder).drop("source_file")
+    records = land_csv_files(spark, _csv_files(spark, tables_dir), folder, ["id", *MODEL_COLUMNS]).drop("source_file")
     prepare_listings(records, key="id").write.mode("overwrite").parquet(output)
     return spark.read.parquet(output)
 
@@ -162,7 +168,7 @@ def listing_csv_to_table(spark: SparkSession, tables_dir: str, output: str | Non
     """Land the CSV exports as a typed table partitioned by scrape date."""
     folder = work_path(spark, "landing", "listing_csv", unique=True)
     output = output or work_path(spark, "tables", "listing_exports")
-    records = land_csv_files(spark, _csv_files(spark, tables_dir), folder)
-    typed_exports(records).write.mode("overwrite").partitionBy("last_scraped").parquet(output)
-    landed = spark.read.parquet(output).withColumn("last_scraped", F.col("last_scraped").cast("date"))
-    return landed.select(*LANDED_COLUMNS)
+    records = land_csv_files(spark, _csv_files(spark, tables_dir), folder, LANDED_COLUMNS[1:])
+    typed = typed_exports(records)
+    typed.write.mode("overwrite").partitionBy("last_scraped").parquet(output)
+    return spark.read.schema(typed.schema).parquet(output).select(*LANDED_COLUMNS)  # an empty table has no file to take the columns from

@@ -133,13 +133,14 @@ def start_drop_repeated_loads(raw: DataFrame, output: str, checkpoint: str,
 
 
 def _earlier_batches(spark: SparkSession, root: str, batch_id: int, keep_batch: bool = False) -> DataFrame | None:
-    """Rows with a ``batch`` below ``batch_id`` under ``root``, or ``None`` if nothing was written yet."""
+    """Rows with a ``batch`` below ``batch_id`` under ``root``, or ``None`` if no earlier batch has written any."""
     if batch_id == 0:
         return None
     try:
         stored = spark.read.parquet(root)
     except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":  # anything else must not pass for an empty history
+        # The folder is missing, or holds no file as all batches were empty; anything else must not pass for an empty history.
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return None
     earlier = stored.where(F.col("batch") < batch_id)

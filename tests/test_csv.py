@@ -11,8 +11,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tabfit.plans.exports import land_csv_files
-from tabfit.sources.csv import read_text_csv, write_text_files
+from tabfit.plans.exports import land_csv_files, listing_csv_to_table, prepare_listings_from_csv
+from tabfit.sources.csv import HeaderError, read_text_csv, write_text_files
 
 # A small CSV export made up for the test: quoted line break, doubled quotes, empty cells, a
 # trailing backslash.
@@ -76,6 +76,27 @@ def test_each_blob_is_one_file(spark, scratch):
     assert spark.read.text(scratch + "/out").where(F.col("value") == "h").count() == 5
 
 
+@pytest.mark.parametrize(("header", "named"), [("id,price,price", "'price' stands in cells 2, 3"), ("id,,price", "cell 2 is empty"), ("id,Price,price", "'Price'")])
+def test_repeated_or_empty_header_names_raise(spark, scratch, header, named):
+    good = "id,price,x\n1,$5.00,a\n"
+    # Made-up exports: one with a sound header, one without.
+    files = spark.createDataFrame([(1, "a.csv", good), (2, "b.csv", header + "\n2,$6.00,$7.00\n")], "file_id long, file_name string, content string")
+    with pytest.raises(HeaderError, match=named):
+        land_csv_files(spark, files, scratch + "/landed")
+    with open(scratch + "/one.csv", "w") as file:
+        file.write(header + "\n2,3,4\n")
+    with pytest.raises(HeaderError, match=named):
+        read_text_csv(spark, scratch + "/one.csv").select("id")
+
+
+def test_no_files_give_an_empty_table(spark, odd, scratch):
+    files = spark.read.parquet(f"{odd}/listing_csv_files.parquet").limit(0)
+    files.write.parquet(scratch + "/listing_csv_files.parquet")
+    for query in (prepare_listings_from_csv, listing_csv_to_table):
+        empty, full = query(spark, scratch, f"{scratch}/{query.__name__}"), query(spark, odd, f"{scratch}/full/{query.__name__}")
+        assert not empty.count() and empty.schema == full.schema
+
+
 @pytest.mark.parametrize("header", ["id,Host Name,host-name\n", "id,%,price\n"])
 def test_landing_rejects_clashing_or_empty_names(spark, scratch, header):
     from tabfit.operators.cleaning import ColumnNameError

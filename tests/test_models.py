@@ -21,6 +21,7 @@ from tabfit.operators.models import (
     model_coefficients,
 )
 from tabfit.operators.selection import (
+    formula_columns,
     Candidate,
     expand_grid,
     grid_from_dict,
@@ -303,3 +304,9 @@ def test_undefined_scores_can_be_skipped():
     assert pick_best(scores, "r2", nan_policy="skip").number == 2
     with pytest.raises(ValueError):
         pick_best(scores[:1], "r2", nan_policy="skip")
+
+
+def test_formula_columns(spark):
+    df = spark.createDataFrame([(1, 2, 3, 4)], "price int, beds int, `room type` int, other int")
+    assert formula_columns(df, "price ~ beds + `room type`:beds") == ["price", "beds", "room type"]
+    assert formula_columns(df, "price ~ . - beds") == df.columns

@@ -15,7 +15,7 @@ CASES = [("Host Name", "Host_Name"), ("check-in/out", "check_in_out"), ("B&B", "
 
 
 def test_clean_names(spark):
-    assert clean_names(spark, [r for r, _ in CASES]) == [c for _, c in CASES]
+    assert clean_names([r for r, _ in CASES]) == [c for _, c in CASES]
 
 
 def test_expression_cleans_a_column(spark):
@@ -27,8 +27,8 @@ def test_expression_cleans_a_column(spark):
 @settings(max_examples=5, deadline=None)
 @given(st.lists(st.text(max_size=20), max_size=50))
 def test_cleaning_is_idempotent(spark, names):
-    once = clean_names(spark, names)
-    assert clean_names(spark, once) == once
+    once = clean_names(names)
+    assert clean_names(once) == once
 
 
 def test_sanitize_columns_renames(spark):
@@ -38,7 +38,7 @@ def test_sanitize_columns_renames(spark):
 
 @pytest.mark.parametrize("names", [["a b", "A-b"], ["%", "x"], ["x", "x "[:1]]])
 def test_sanitize_columns_rejects_bad_names(spark, names):
-    assert name_problems(names, clean_names(spark, names))
+    assert name_problems(names, clean_names(names))
     df = spark.createDataFrame([tuple(range(len(names)))], ", ".join(f"c{i} int" for i in range(len(names))))
     with pytest.raises(ColumnNameError):
         sanitize_columns(df.toDF(*names))

@@ -147,3 +147,11 @@ def test_score_stream_equals_batch(spark, data_root, scratch):
     got = spark.read.parquet(f"{scratch}/out")
     _same(got, score_listings(model, feats))
     assert got.count() == got.select("feature_id").distinct().count()
+
+
+def test_repeated_loads_after_an_empty_first_batch(spark, raw, scratch):
+    for part in (raw.limit(0), raw.where("id % 2 = 0"), raw):
+        part.coalesce(1).write.mode("append").parquet(f"{scratch}/landed")
+        jobs.start_drop_repeated_loads(_stream(spark, f"{scratch}/landed"), f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    values = [c for c in raw.columns if c != "ingested_at"]
+    assert jobs.read_batches(spark, f"{scratch}/out").count() == raw.select(*values).distinct().count()
