@@ -357,6 +357,39 @@ def price_model_job(spark: SparkSession, tables_dir: str, output_dir: str | None
     return price_model(raw, key="id", output_dir=output_dir, candidates=candidates).summary
 
 
+def price_model_reports(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the whole price job and return its four reports as one table; a rerun replaces their own tables.
+
+    ``report`` says which one a row belongs to. ``name`` holds a candidate's label, a term or a listing id, ``value`` a score, a coefficient or a number of
+    rows, ``actual`` and ``predicted`` prices or their bins. What a report does not have is NULL.
+    """
+    tables = price_model(read_table(spark, tables_dir, "listing_scrapes"), key="id", output_dir=output_dir or work_path(spark, "price_model_reports"),
+                         candidates=grid_candidates(spark, tables_dir, DEFAULT_GRID_ID)).tables
+    none = "CAST(NULL AS DOUBLE)"
+    shown = {
+        "leaderboard": ("label", none, none, "score"),
+        "coefficients": ("term", none, none, "coefficient"),
+        "predictions": ("CAST(id AS STRING)", "label", "prediction", none),
+        "actual_vs_predicted": ("CAST(NULL AS STRING)", "CAST(actual_bin AS DOUBLE)", "CAST(predicted_bin AS DOUBLE)", "CAST(rows AS DOUBLE)"),
+    }
+    parts = [spark.read.parquet(tables[report]).selectExpr(f"'{report}' AS report", *(f"{c} AS {name}" for c, name in zip(columns, ("name", "actual", "predicted", "value"))))
+             for report, columns in shown.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+#: Parameters of one grid for all model families; each takes those it has.
+SHARED_PARAMS = {"fitIntercept": [True, False], "family": ["gaussian", "poisson"], "maxDepth": [1, 2], "learningRate": [0.1]}
+
+
+def price_model_shared_params(spark: SparkSession, tables_dir: str, params: dict | None = None) -> DataFrame:
+    """Select a price model over any parameters, given once for all families; every candidate with its score and rank.
+
+    The winner is refitted on all training rows. A parameter that a family does not have is skipped there with a warning.
+    """
+    selection = select_model(_train_rows(spark, tables_dir), TWO_FEATURES, candidates_for(params=params or SHARED_PARAMS), FOLDS, "r2", SPLIT_SEED, key=KEY)
+    return leaderboard(selection, spark).select("candidate_no", "family", "params", F.col("score").alias("cv_r2"), "rank")
+
+
 def price_model_with_grid(spark: SparkSession, tables_dir: str, grid_id: int = 2,
                           output_dir: str | None = None) -> DataFrame:
     """Price job on the feature table with a chosen stored grid; one row per candidate, ranked."""

@@ -104,3 +104,29 @@ def test_price_job_from_raw_rows(spark, odd, scratch):
     assert row.cv_r2 == max(r.score for r in board)
     kept = spark.read.parquet(f"{scratch}/model_table").count()
     assert row.train_rows + row.test_rows == kept == prepare_listings(raw).count()
+
+
+def test_price_model_reports_agree_with_each_other(spark, sf001, scratch):
+    for _ in range(2):  # a rerun replaces the tables
+        reports = selection_jobs.price_model_reports(spark, sf001, scratch)
+    rows = reports.toPandas()
+    assert list(rows) == ["report", "name", "actual", "predicted", "value"]
+    board, terms, predictions, bins = (rows[rows.report == r] for r in ("leaderboard", "coefficients", "predictions", "actual_vs_predicted"))
+    test = train_test(prepare_listings(spark.read.parquet(f"{sf001}/listing_scrapes.parquet")), "id")[1].toPandas()
+    assert len(board) == 6 and sorted(predictions.name) == sorted(test.id.astype(str))
+    counted = predictions.groupby([predictions.actual // 50, predictions.predicted // 50]).size()
+    assert counted.to_dict() == {(b.actual, b.predicted): b.value for b in bins.itertuples()}
+    if len(terms):
+        weights = terms.set_index("name").value
+        expected = weights["intercept"] + test[FEATURES].to_numpy(float) @ weights[FEATURES].to_numpy(float)
+        assert sorted(predictions.predicted) == pytest.approx(sorted(expected))
+
+
+def test_shared_parameters_of_all_families(spark, sf001, caplog):
+    got = selection_jobs.price_model_shared_params(spark, sf001).orderBy("candidate_no").collect()
+    assert [(r.family, r.params) for r in got] == [
+        ("LinearRegression", "fitIntercept=true"), ("LinearRegression", "fitIntercept=false"),
+        *(("GeneralizedLinearRegression", f"family={f}, fitIntercept={i}") for i in ("true", "false") for f in ("gaussian", "poisson")),
+        ("DecisionTreeRegressor", "maxDepth=1.0"), ("DecisionTreeRegressor", "maxDepth=2.0")]
+    assert sorted(r.rank for r in got) == list(range(1, 9)) and max(got, key=lambda r: r.cv_r2).cv_r2 == min(got, key=lambda r: r.rank).cv_r2
+    assert len({m for m in caplog.messages if "learningRate" in m}) == 3

@@ -15,7 +15,7 @@ from tabfit.operators.metrics import metric_aggregates
 from tabfit.operators.profiling import missing_value_report
 from tabfit.plans.listings import prepare_listings
 from tabfit.plans.scrapes import merge_latest
-from tabfit.streaming import jobs
+from tabfit.streaming import jobs, listings
 from tabfit.streaming.sources import RAW_LISTING_SCHEMA, SCORED_SCHEMA, read_folder_stream
 
 
@@ -155,3 +155,26 @@ def test_repeated_loads_after_an_empty_first_batch(spark, raw, scratch):
         jobs.start_drop_repeated_loads(_stream(spark, f"{scratch}/landed"), f"{scratch}/out", f"{scratch}/ck").awaitTermination()
     values = [c for c in raw.columns if c != "ingested_at"]
     assert jobs.read_batches(spark, f"{scratch}/out").count() == raw.select(*values).distinct().count()
+
+
+def test_presence_periods_of_late_and_repeated_days(spark, scratch):
+    # Made-up listings: 1 has a gap that a later load closes, 2 is seen twice a day and vanishes for 46 days.
+    loads = [[(1, "2024-01-01"), (1, "2024-03-01"), (2, "2024-01-01"), (2, "2024-01-01"), (3, "no date")], [(1, "2024-02-01"), (2, "2024-02-16")], [(2, "2024-01-01"), (1, "2023-11-17")]]
+    for i, load in enumerate(loads):
+        spark.createDataFrame(load, "id long, last_scraped string").coalesce(1).write.mode("append").parquet(f"{scratch}/landed")
+        stream = spark.readStream.schema("id long, last_scraped string").parquet(f"{scratch}/landed")
+        listings.start_sightings(stream, f"{scratch}/days", f"{scratch}/ck").awaitTermination()
+        if i == 0:
+            assert listings.listing_presence(spark, f"{scratch}/days").where("id = 1").count() == 2
+    got = {tuple(map(str, r)) for r in listings.listing_presence(spark, f"{scratch}/days").collect()}
+    assert got == {("1", "2023-11-17", "2024-03-01", "4"), ("2", "2024-01-01", "2024-01-01", "1"), ("2", "2024-02-16", "2024-02-16", "1")}
+
+
+def test_outcomes_of_predictions_do_not_depend_on_the_batches(spark, data_root, scratch):
+    scored, raw = (spark.read.parquet(f"{data_root}/odd/{name}.parquet") for name in ("scored_listings", "listing_scrapes"))
+    expected = listings.first_outcomes(listings.join_outcomes(scored, raw))
+    ahead, behind = land(scored, "scored_at", f"{scratch}/scored", files=2), land(raw, "ingested_at", f"{scratch}/raw", files=5)
+    for _ in range(2):  # the second run finds nothing new
+        listings.start_outcomes(_stream(spark, ahead, SCORED_SCHEMA), _stream(spark, behind), f"{scratch}/pairs", f"{scratch}/ck").awaitTermination()
+    _same(listings.first_outcomes(spark.read.parquet(f"{scratch}/pairs")), expected)
+    assert expected.count() > 10
