@@ -36,7 +36,7 @@ class Capacities:
     documents: int | None = None
     attention: int | None = None
     rule: str = "norm"
-    weights: tuple[float, float, float] = (1.0, 0.0, 0.0)
+    weights: tuple[float, float, float] = (1.0, 0.5, 0.5)
 
     def limits(self) -> np.ndarray:
         return np.array([self.tokens, self.documents or self.tokens, self.attention or self.tokens**2], float)
