@@ -44,7 +44,7 @@ def _each_pair(pairs: DataFrame, score: Callable, schema: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for size, query_ids, queries, cutoffs, ids, parts in zip(*(c.to_pylist() for c in batch.columns)):
-                q, v = (np.frombuffer(x, np.int64).reshape(-1, size) for x in (queries, parts))
+                q, v = (np.frombuffer(x, np.int64).reshape(len(i) // 8, size) for x, i in ((queries, query_ids), (parts, ids)))
                 if size * float(np.abs(q).max(initial=0)) * float(np.abs(v).max(initial=0)) < 2**53:
                     q, v = q.astype(float), v.astype(float)  # exact in this range, and much faster
                 columns = score(np.frombuffer(query_ids, np.int64), q, np.frombuffer(cutoffs or b"", np.int64), np.frombuffer(ids, np.int64), v)
@@ -71,11 +71,11 @@ def search(queries: DataFrame, vectors: DataFrame, k: int = 5, lists: int = 2) -
 
     Both tables have ``id`` (long) and ``vector`` (array of long, no nulls). Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and
     ``score``; ties go to the smaller ``vec_id``, and a query with fewer than ``k`` partners returns all. Vectors
-    of different lengths are no partners.
+    of different lengths are no partners; empty ones have a score of 0 with each other.
     """
     schema = "query_id long, vec_id long, score long"
     parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    candidates = stored(_blocks(vectors.select("id", "vector").sortWithinPartitions("id")).withColumn("part", F.pmod(F.monotonically_increasing_id(), F.lit(parts)).cast("int")), "vectors")
+    candidates = stored(_blocks(vectors.select("id", "vector").sortWithinPartitions("id")).withColumn("part", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(parts)).cast("int")), "vectors")
     asked = stored(_blocks(queries.select("id", "vector").sortWithinPartitions("id")).withColumn("block", F.monotonically_increasing_id()), "queries")
 
     def paired(with_cutoffs: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def search(queries: DataFrame, vectors: DataFrame, k: int = 5, lists: int = 2) -
 
     def first_lists(query_ids, q, _, ids, v):
         own = query_ids[:, None] == ids[None, :]
-        full, found = q @ v.T, []
+        found = []
         for part in np.array_split(np.arange(q.shape[1]), lists):
             partial = (q[:, part] @ v[:, part].T).astype(float)
             partial[own] = -np.inf
@@ -94,7 +94,7 @@ def search(queries: DataFrame, vectors: DataFrame, k: int = 5, lists: int = 2) -
         row, column = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.zeros((2, 0), int)
         keep = ~own[row, column]
         row, column = row[keep], column[keep]
-        return query_ids[row], ids[column], full[row, column]
+        return query_ids[row], ids[column], np.einsum("ij,ij->i", q[row], v[column])
 
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     reported = _each_pair(paired(asked.withColumn("cutoffs", F.lit(None).cast("binary"))), first_lists, schema)

@@ -57,12 +57,12 @@ def test_quality_model(spark):
 
 def test_exact_top_k(spark):
     rng = np.random.default_rng(4)
-    vectors = [(i, rng.normal(size=8).round(1).tolist()) for i in range(300)] + [(i, [1.0] * 8) for i in range(300, 330)] + [(400, None), (401, [None] * 8), (402, [float("nan")] * 8), (403, [1.0])]
-    table = whole_vectors(spark.createDataFrame(vectors, "vec_id long, embedding array<float>"))
+    vectors = [(i, rng.normal(size=8).round(1).tolist()) for i in range(300)] + [(i, [1.0] * 8) for i in range(300, 330)] + [(400, None), (401, [None] * 8), (402, [float("nan")] * 8), (403, [1.0]), (410, []), (412, [])]
+    table = whole_vectors(spark.createDataFrame(vectors, "vec_id long, embedding array<float>").repartition(12))
     got = sorted(map(tuple, search(table.where("id % 10 = 0"), table, k=4, lists=3).collect()))
     whole = {i: np.floor(256 * np.array(v, np.float32).astype(float)).astype(int) for i, v in vectors[:330]}
     expected = [(q, rank + 1, i, int(s)) for q in whole if q % 10 == 0 for rank, (s, i) in enumerate(sorted(((whole[q] @ v, i) for i, v in whole.items() if i != q), key=lambda x: (-x[0], x[1]))[:4])]
-    assert got == expected
+    assert got == [*expected, (410, 1, 412, 0)]
 
 
 def test_token_files(spark, scratch):
