@@ -11,7 +11,11 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tabfit.operators.moments import Moments, grouped_moments
 from tabfit.operators.segments import best_periods
 from tabfit.plans.features import KEY, feature_model_rows, features_table, model_split, with_split
-from tabfit.plans.preset import FEATURES, LABEL, SPLIT_SEED
+from tabfit.plans.listings import clean_listings, model_predicate
+from tabfit.plans.preset import FEATURES, LABEL, MODEL_COLUMNS, SPLIT_SEED
+from tabfit.plans.scrapes import newest_rows
+from tabfit.sources.tables import read_table
+from tabfit.sources.workspace import work_path
 
 # --- shifts of the price level ----------------------------------------------------------------------
 
@@ -90,6 +94,36 @@ def permutation_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shuffled_scores(*model_split(spark, tables_dir))
 
 
+# --- what amenities go with ------------------------------------------------------------------------
+
+
+def amenity_premiums(scrapes: DataFrame) -> DataFrame:
+    """For each amenity: ``listings`` that have it, and by how much more their price exceeds what a like listing costs than that of the others (``premium``).
+
+    Listings count once, by their newest row. What a like listing costs comes from least squares over all of them. A listing whose amenities are no
+    list is left out of everything; one with an empty list stays, and a name repeated in a list counts once. An amenity that every listing has has no premium.
+    """
+    clean = clean_listings(newest_rows(scrapes, [*MODEL_COLUMNS, "amenities"]))
+    names = F.from_json("amenities", "array<string>", {"mode": "PERMISSIVE"})
+    listings = clean.where(model_predicate(clean)).select(*MODEL_COLUMNS, F.when(F.ltrim("amenities").startswith("["), names).alias("names"))
+    path = work_path(scrapes.sparkSession, "tables", "amenities", unique=True)
+    listings.where("names is not null").write.parquet(path)
+    listings = scrapes.sparkSession.read.schema(listings.schema).parquet(path)
+    moments = grouped_moments(listings.withColumn("__all", F.lit(0)), LABEL, FEATURES, ["__all"])
+    gap = F.col(LABEL) - moments[(0,)].fit().value(FEATURES) if moments else F.lit(0.0)
+    known = listings.select(gap.alias("gap"), F.array_distinct("names").alias("names"))
+    rows, total = known.agg(F.count(F.lit(1)), F.coalesce(F.sum("gap"), F.lit(0.0))).first()
+    having = known.select("gap", F.explode("names").alias("amenity")).where("amenity is not null").groupBy("amenity").agg(F.count(F.lit(1)).alias("listings"), F.avg("gap").alias("with_it"))
+    others = F.lit(rows) - F.col("listings")
+    without = F.try_divide(F.lit(total) - F.col("with_it") * F.col("listings"), F.when(others > 0, others))
+    return having.select("amenity", "listings", (F.col("with_it") - without).alias("premium"))
+
+
+def amenity_price_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which amenities go with higher prices among like listings?"""
+    return amenity_premiums(read_table(spark, tables_dir, "listing_scrapes"))
+
+
 # --- text columns as features -----------------------------------------------------------------------
 
 def with_levels(groups: dict[tuple, Moments], levels: list[tuple[int, str]]) -> Moments:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import json
 from hashlib import md5
 
 import numpy as np
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tabfit.operators.segments import best_periods
 from tabfit.plans.features import feature_model_rows, features_table, model_split
-from tabfit.plans.model_health import compare_formulas, level_shifts, permutation_importance, price_formula_comparison, price_level_shifts
+from tabfit.plans.model_health import amenity_premiums, amenity_price_premium, compare_formulas, level_shifts, permutation_importance, price_formula_comparison, price_level_shifts
 from tabfit.plans.preset import FEATURES
+from tabfit.plans.scrapes import latest_model_table, newest_rows
 
 
 @pytest.fixture(params=["sf0.01", "odd"])
@@ -102,3 +104,33 @@ def test_unseen_texts_and_no_rows(spark, data_root):
     new = rows.where("split = 'test'").withColumn("room_type", F.lit("Boat"))
     assert [score[2] for score in compare_formulas(rows.unionByName(new))] == [rows.where("split = 'test'").count()] * 3
     assert compare_formulas(rows.limit(0)) == []
+
+
+def test_amenity_price_premium(spark, tables):
+    scrapes = spark.read.parquet(f"{tables}/listing_scrapes.parquet")
+    rows = latest_model_table(scrapes).toPandas().merge(newest_rows(scrapes, ["amenities"]).toPandas(), on="id")
+
+    def names(text):
+        try:
+            return set(found) if isinstance(found := json.loads(text), list) else None
+        except (TypeError, ValueError):
+            return None
+
+    rows["names"] = rows.amenities.map(names)
+    rows = rows[rows.names.notna()].copy()
+    rows["gap"] = rows.price - _design(rows) @ _fit(_design(rows), rows.price.to_numpy(float))
+    got = {r.amenity: (r.listings, r.premium) for r in amenity_price_premium(spark, tables).collect()}
+    assert set(got) == set().union(*rows.names) and len(got) > 5
+    for name, (listings, premium) in got.items():
+        has = rows.names.map(lambda held: name in held)
+        assert listings == has.sum() and premium == (None if has.all() else pytest.approx(rows.gap[has].mean() - rows.gap[~has].mean(), abs=1e-6))
+
+
+def test_broken_amenity_lists_are_left_out(spark, data_root):
+    # The first rows get made-up texts that are no lists.
+    scrapes = spark.read.parquet(f"{data_root}/odd/listing_scrapes.parquet")
+    texts = F.array(*map(F.lit, ['["Wifi", "Sauna"', "Sauna", '{"Sauna": 1}', "", None]))
+    broken = scrapes.withColumn("amenities", F.when(F.col("id") % 3 == 0, texts[(F.col("id") % 5).cast("int")]).otherwise(F.lit('[" Wifi", "caf\\u00e9", "caf\u00e9"]')))
+    got = {r.amenity: (r.listings, r.premium) for r in amenity_premiums(broken).collect()}
+    n = latest_model_table(scrapes).where("id % 3 <> 0").count()
+    assert got == {" Wifi": (n, None), "caf\u00e9": (n, None)}
