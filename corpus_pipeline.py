@@ -38,9 +38,11 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
     A character that a cut splits goes as well. ``n_chars``, where there is such a column, follows the new text.
     """
-    kept = remove_repeats(docs).select("doc_id", F.try_validate_utf8(F.col("kept").cast("string")).alias("whole"), "kept")
-    text = F.coalesce("whole", F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", ""))
-    changed = docs.drop("text").join(kept.select("doc_id", text.alias("text")), "doc_id")
+    kept = F.col("kept").cast("string")
+    own, stand_in = F.lit("\ufffd"), F.lit("\ufdd0\ufdd1")  # the text's own replacement characters step aside while split characters go
+    mended = F.replace(F.replace(F.make_valid_utf8(F.replace(kept, own, stand_in)), own, F.lit("")), stand_in, own)
+    text = F.when(F.is_valid_utf8(kept), kept).otherwise(mended)
+    changed = docs.drop("text").join(remove_repeats(docs).select("doc_id", text.alias("text")), "doc_id")
     if "n_chars" in docs.columns:
         changed = changed.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return changed.select(docs.columns)
