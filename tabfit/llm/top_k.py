@@ -75,13 +75,16 @@ def search(queries: DataFrame, vectors: DataFrame, k: int = 5, lists: int = 2) -
     """
     schema = "query_id long, vec_id long, score long"
     parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    candidates = stored(_blocks(vectors.select("id", "vector").sortWithinPartitions("id")).withColumn("part", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(parts)).cast("int")), "vectors")
+    candidates = stored(_blocks(vectors.select("id", "vector").sortWithinPartitions("id")), "vectors")
     asked = stored(_blocks(queries.select("id", "vector").sortWithinPartitions("id")).withColumn("block", F.monotonically_increasing_id()), "queries")
 
     def paired(with_cutoffs: DataFrame) -> DataFrame:
-        """Each query block beside each candidate block of its size; candidates stay apart in as many parts as there are tasks."""
-        copies = with_cutoffs.withColumnsRenamed({"ids": "query_ids", "parts": "queries"}).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-        return (copies.join(candidates, ["size", "part"])
+        """Each query block beside each candidate block of its size; candidates are dealt to all tasks.
+
+        The sizes are compared by range: an equality would make Spark gather all blocks of one size in one task.
+        """
+        ready = with_cutoffs.select(F.col("size").alias("query_size"), F.col("ids").alias("query_ids"), F.col("parts").alias("queries"), "cutoffs")
+        return (candidates.repartition(parts).join(ready, F.col("size").between(F.col("query_size"), F.col("query_size")))
                 .select("size", "query_ids", "queries", "cutoffs", "ids", "parts"))
 
     def first_lists(query_ids, q, _, ids, v):
@@ -128,7 +131,8 @@ def search(queries: DataFrame, vectors: DataFrame, k: int = 5, lists: int = 2) -
         row, column = row[keep], some[column[keep]]
         return query_ids[row], ids[column], np.einsum("ij,ij->i", q[row], v[column])
 
-    collected = _each_pair(paired(asked.join(by_block.mapInArrow(as_bytes, "block long, cutoffs binary"), "block").drop("block")), above_cutoff, schema)
+    with_cutoffs = stored(asked.join(by_block.mapInArrow(as_bytes, "block long, cutoffs binary"), "block"), "cutoffs")
+    collected = _each_pair(paired(with_cutoffs), above_cutoff, schema)
     return collected.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 

@@ -65,6 +65,12 @@ def test_exact_top_k(spark):
     assert got == [*expected, (410, 1, 412, 0)]
 
 
+def test_top_k_sends_each_query_once(spark):
+    table = whole_vectors(spark.createDataFrame([(i, [i / 7, 1.0]) for i in range(40)], "vec_id long, embedding array<float>"))
+    plan = search(table.where("id % 10 = 0"), table)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastNestedLoopJoin" in plan and "explode" not in plan  # no copy of the queries for every task
+
+
 def test_token_files(spark, scratch):
     rng = np.random.default_rng(6)
     expected = set()
